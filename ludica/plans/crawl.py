@@ -1,8 +1,4 @@
-"""Crawl storage and streaming jobs over a feed folder, each taking ``(spark, src_dir)``.
-
-The detail log is stored as one partition per checkpoint batch; the streaming
-jobs tail that store (and a batch store of the list pages) as batches land.
-"""
+"""Crawl storage over a feed folder: the detail log stored as one partition per checkpoint batch."""
 
 from __future__ import annotations
 
@@ -13,9 +9,6 @@ from ludica.plans import catalog as cat
 from ludica.session import work_path
 from ludica.sources import checkpoint as ck
 from ludica.sources import details as det
-from ludica.sources import list_pages as lp
-from ludica.sources import list_snapshot as ls
-from ludica.streaming import jobs as st
 
 
 def detail_batches_path(spark: SparkSession, src_dir: str) -> str:
@@ -37,35 +30,3 @@ def checkpoint_batches(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per stored batch after all batches and a replay are written: fetch counts and id range."""
     path = store_detail_batches(spark, src_dir)
     return ck.batch_summary(spark.read.parquet(path))
-
-
-def _landed_details(spark: SparkSession, src_dir: str) -> str:
-    path = detail_batches_path(spark, src_dir)
-    if not _has_data(spark, path):
-        store_detail_batches(spark, src_dir)
-    return path
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def stream_detail_upsert(spark: SparkSession, src_dir: str) -> DataFrame:
-    landing = _landed_details(spark, src_dir)
-    return st.stream_detail_upsert(spark, landing, work_path(spark, "streams", cat.input_key(src_dir), "detail_upsert"))
-
-
-def stream_fetch_status_windows(spark: SparkSession, src_dir: str) -> DataFrame:
-    landing = _landed_details(spark, src_dir)
-    return st.stream_fetch_status_windows(spark, landing, work_path(spark, "streams", cat.input_key(src_dir), "fetch_status"))
-
-
-def stream_new_games(spark: SparkSession, src_dir: str) -> DataFrame:
-    key = cat.input_key(src_dir)
-    landing = work_path(spark, "crawl", key, "list_pages")
-    if not _has_data(spark, landing):
-        ck.write_batches(lp.read_list_pages(spark, src_dir), landing, key=None)
-    known = ls.read_list_snapshot(spark, src_dir).select(F.col("id").alias("rawg_id"))
-    return st.stream_new_games(spark, landing, known, work_path(spark, "streams", key, "new_games"))

@@ -23,9 +23,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "ludica", shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+def build_session(
+    master: str | None = None, app_name: str = "ludica", shuffle_partitions: int | None = None, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.
+
+    ``checkpoint_dir`` names the shared folder for stored tables when the cluster sets none.
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
@@ -53,7 +60,7 @@ def work_root(spark: SparkSession) -> str:
         root = configured.rstrip("/")
     else:
         root = tempfile.mkdtemp(prefix="ludica-")
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints") if "://" not in root else root + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     apply_runtime_conf(spark)
     _WORK_ROOTS[app_id] = root
     return root

@@ -19,12 +19,32 @@ def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(src_dir, name))
 
 
+def code_version() -> str:
+    """Digest of this package's source, so results stored by other code are never reused."""
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        digest = hashlib.sha1()
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for dp, _, fs in sorted(os.walk(root)):
+            for f in sorted(fs):
+                if f.endswith((".py", ".sql")):
+                    with open(os.path.join(dp, f), "rb") as fh:
+                        digest.update(f.encode())
+                        digest.update(fh.read())
+        _CODE_VERSION = digest.hexdigest()[:8]
+    return _CODE_VERSION
+
+
+_CODE_VERSION: str | None = None
+
+
 def fingerprint(src_dir: str, names: tuple[str, ...] = FEED_TABLES) -> str:
-    """Short digest of a feed folder's files (path, size, modification time).
+    """Short digest of a feed folder's files (path, size, modification time) and of the code.
 
     Stored results are keyed by it, so a changed input never reuses an old result.
     """
     digest = hashlib.sha1()
+    digest.update(code_version().encode())
     digest.update(os.path.abspath(src_dir).encode())
     for name in names:
         path = table_path(src_dir, name)
