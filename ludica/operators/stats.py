@@ -14,6 +14,7 @@ from ludica.functions.numeric import chi_square_upper_p, normal_two_sided_p, stu
 from ludica.operators.ranks import average_ranks, cumulative_counts
 
 SIGNIFICANCE = 0.05
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def welch_t_test(df: DataFrame, group_col: str, value_col: str, first_value=1) -> DataFrame:
@@ -191,65 +192,50 @@ def exact_auc(df: DataFrame, label_col: str, score_col: str, group_cols=()) -> D
     return parts.select(*g, F.when((F.col("n1") > 0) & (F.col("n0") > 0), u / (F.col("n1") * F.col("n0"))).alias("roc_auc"))
 
 
-def _order_stat(cum_table: DataFrame, group_cols: list[str], value_col: str, pos: Column, name: str) -> DataFrame:
-    """Value at 0-based order position ``pos`` (a column of the table) per group."""
-    hit = (F.col("cum") - F.col("cnt") <= pos) & (pos <= F.col("cum") - 1)
-    return cum_table.filter(hit).groupBy(*group_cols).agg(F.min(value_col).alias(name))
-
-
 def box_summary(df: DataFrame, group_col: str, value_col: str, groups: list[str]) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group.
 
-    Exact: quantile positions are located in the cumulative counts of distinct values.
+    Exact: each quantile's neighbouring order statistics are located in the cumulative
+    counts of distinct values, all in one aggregation. A value outside the whiskers is
+    exactly a value outside the fences, so whiskers and outliers share a second pass.
     Listed groups without values give n 0 and nulls.
     """
     v = F.col(value_col)
     valid = df.filter(v.isNotNull() & ~F.isnan(v.cast("double")) & F.col(group_col).isNotNull()).select(group_col, v.cast("double").alias("v"))
-    cc = cumulative_counts(valid, "v", [group_col])
-    positions = []
-    for q in (0.25, 0.5, 0.75):
+    cc = cumulative_counts(valid, "v", [group_col]).persist()
+    first_pos = F.col("cum") - F.col("cnt")
+    last_pos = F.col("cum") - 1
+    aggs = [F.first("n_group").alias("n")]
+    for i, q in enumerate(QUARTILES):
         pos = (F.col("n_group") - 1) * F.lit(q)
         lo = F.floor(pos)
-        positions.append((q, lo, pos - lo))
-    base = cc.select(group_col, "n_group").distinct()
-    out = base
-    for q, lo, _ in positions:
-        tag = str(q).replace(".", "_")
-        lo_t = _order_stat(cc, [group_col], "v", lo, f"lo_{tag}")
-        hi_t = _order_stat(cc, [group_col], "v", F.least(lo + 1, F.col("n_group") - 1), f"hi_{tag}")
-        out = out.join(lo_t, group_col).join(hi_t, group_col)
-    for q, lo, _ in positions:
-        tag = str(q).replace(".", "_")
-        frac = (F.col("n_group") - 1) * F.lit(q) - F.floor((F.col("n_group") - 1) * F.lit(q))
-        out = out.withColumn(f"q{tag}", F.col(f"lo_{tag}") + (F.col(f"hi_{tag}") - F.col(f"lo_{tag}")) * frac)
-    quart = out.select(
-        group_col,
-        F.col("n_group").alias("n"),
-        F.col("q0_25").alias("q1"),
-        F.col("q0_5").alias("median"),
-        F.col("q0_75").alias("q3"),
+        hi = F.least(lo + 1, F.col("n_group") - 1)
+        aggs += [
+            F.min(F.when((first_pos <= lo) & (lo <= last_pos), F.col("v"))).alias(f"lo{i}"),
+            F.min(F.when((first_pos <= hi) & (hi <= last_pos), F.col("v"))).alias(f"hi{i}"),
+            F.first(pos - lo).alias(f"frac{i}"),
+        ]
+    parts = cc.groupBy(group_col).agg(*aggs)
+    quart = parts.select(
+        group_col, "n",
+        *[(F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"frac{i}")).alias(name) for i, name in enumerate(("q1", "median", "q3"))],
     )
-    fences = quart.select(
-        group_col,
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
-    )
-    w = cc.join(fences, group_col).groupBy(group_col).agg(
+    iqr = F.col("q3") - F.col("q1")
+    fences = quart.select(group_col, (F.col("q1") - 1.5 * iqr).alias("lo_fence"), (F.col("q3") + 1.5 * iqr).alias("hi_fence"))
+    outside = (F.col("v") < F.col("lo_fence")) | (F.col("v") > F.col("hi_fence"))
+    tails = cc.join(F.broadcast(fences), group_col).groupBy(group_col).agg(
         F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(outside, F.col("cnt")).otherwise(0)).alias("n_outliers"),
     )
-    stats = quart.join(w, group_col)
-    outl = cc.join(stats.select(group_col, "lower_whisker", "upper_whisker"), group_col).groupBy(group_col).agg(
-        F.sum(F.when((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")), F.col("cnt")).otherwise(0)).alias("n_outliers")
-    )
-    full = stats.join(outl, group_col)
+    full = quart.join(tails, group_col)
     spine = df.sparkSession.createDataFrame([(g,) for g in groups], f"{group_col} string")
-    res = spine.join(full, group_col, "left")
+    res = spine.join(F.broadcast(full), group_col, "left")
     return res.select(
         F.col(group_col).alias("grp"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         "q1", "median", "q3", "lower_whisker", "upper_whisker",
-        F.when(F.col("n").isNotNull(), F.col("n_outliers")).cast("bigint").alias("n_outliers"),
+        F.col("n_outliers").cast("bigint").alias("n_outliers"),
     )
 
 
