@@ -482,3 +482,22 @@ def approx_playtime_quantiles(spark: SparkSession, src_dir: str) -> DataFrame:
     from ludica.operators.sketches import approx_quartiles
 
     return approx_quartiles(_full(spark, src_dir), "is_multiplayer", "avg_playtime_hours", cohorts=(0, 1))
+
+
+# ---------------------------------------------------------------- relational catalog
+
+
+def register_warehouse(spark: SparkSession, src_dir: str, database: str = "games_db") -> list[str]:
+    """Create the database and register the seven stored warehouse tables (Parquet) in it.
+
+    Rerunning replaces the definitions; the tables themselves are the stored job outputs,
+    so reports can also be written as SQL against ``<database>.<table>``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = ["games", *_DIMENSIONS, *_BRIDGES]
+    for name in names:
+        _wh_table(spark, src_dir, name)
+        location = work_path(spark, "tables", cat.input_key(src_dir), f"wh_{name}")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
+    return [f"{database}.{n}" for n in names]
