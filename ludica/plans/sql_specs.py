@@ -1,4 +1,4 @@
-"""Reference SQL over the raw feed tables, for queries whose result plain SQL can state.
+"""SQL statements of what jobs return, for the jobs whose result plain SQL can state.
 
 Each ``.sql`` file beside this module computes what one job returns, over views
 named like the raw tables. A file may embed another as ``{name}``. The SQL runs

@@ -14,7 +14,7 @@ import pytest
 
 from ludica.plans import catalog as cat
 from ludica.plans import crawl, jobs
-from ludica.plans.reference_sql import job_sql
+from ludica.plans.sql_specs import job_sql
 
 JOBS = {
     "dedup_keep_first": jobs.dedup_keep_first,
@@ -57,7 +57,7 @@ def duck(sf_small):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf_small, duck, name):
+def test_job_matches_its_sql_statement(spark, sf_small, duck, name):
     expected = duck.execute(job_sql()[name]).fetchdf()
     got = JOBS[name](spark, sf_small).toPandas()
     assert list(got.columns) == list(expected.columns)
