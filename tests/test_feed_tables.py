@@ -129,3 +129,43 @@ def test_registered_warehouse_answers_the_genre_report(spark, sf_small):
            GROUP BY g.genre_name HAVING COUNT(DISTINCT ga.game_id) >= 20"""
     )
     assert sorted(report.collect()) == sorted(jobs.genre_ratings(spark, sf_small).collect())
+
+
+def _first_usable_payloads(sf_small):
+    fetches = pd.read_parquet(os.path.join(sf_small, "detail_fetches.parquet")).drop_duplicates("fetch_id").sort_values("fetch_id")
+    first = {}
+    for r in fetches.itertuples():
+        if r.http_status != 200 or r.payload is None:
+            continue
+        try:
+            p = json.loads(r.payload)
+        except json.JSONDecodeError:
+            continue
+        if isinstance(p, dict) and isinstance(p.get("id"), int) and not isinstance(p.get("id"), bool):
+            first.setdefault(p["id"], p)
+    return first
+
+
+def test_details_match_a_python_parse(spark, sf_small):
+    expected = _first_usable_payloads(sf_small)
+    got = {r["rawg_id"]: r for r in jobs.flatten_details(spark, sf_small).collect()}
+    assert set(got) == set(expected)
+    for k, p in expected.items():
+        g = got[k]
+        assert list(g["genres"]) == _names(p.get("genres")) and list(g["developers"]) == _names(p.get("developers"))
+        assert list(g["platforms"]) == _names(p.get("platforms"), ("platform", "name"))
+        esrb = p.get("esrb_rating")
+        assert g["esrb_rating"] == (esrb.get("name") if isinstance(esrb, dict) else None)
+        assert g["name"] == p.get("name") and g["suggestions_count"] == p.get("suggestions_count")
+
+
+def test_rank_tests_match_pandas(spark, sf_small):
+    full = cat.full_catalog(spark, sf_small).toPandas()
+    pairs = full[full.platforms_count.notna() & full.user_rating.notna()]
+    rho = pairs.platforms_count.rank().corr(pairs.user_rating.rank())
+    assert jobs.spearman_test(spark, sf_small).first()["rho"] == pytest.approx(rho, abs=1e-12)
+    vals = full[full.avg_playtime_hours.notna()]
+    ranks = vals.avg_playtime_hours.rank()
+    n1 = int((vals.is_multiplayer == 1).sum())
+    u = ranks[vals.is_multiplayer == 1].sum() - n1 * (n1 + 1) / 2
+    assert jobs.mann_whitney_test(spark, sf_small).first()["u"] == pytest.approx(u)
