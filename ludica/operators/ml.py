@@ -54,8 +54,9 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, output: s
 
 def _estimator(spec: ModelSpec, label: str, n_train: int):
     p = dict(spec.params)
+    seed = p.pop("_seed", SEED)
     if spec.kind == "forest_regression":
-        return RandomForestRegressor(labelCol=label, featuresCol="features", seed=SEED, **p)
+        return RandomForestRegressor(labelCol=label, featuresCol="features", seed=seed, **p)
     if spec.kind == "boosted_regression":
         return GBTRegressor(labelCol=label, featuresCol="features", seed=SEED, lossType="squared", checkpointInterval=10, **p)
     if spec.kind == "logistic":
@@ -65,7 +66,7 @@ def _estimator(spec: ModelSpec, label: str, n_train: int):
             standardization=False, fitIntercept=True, **p,
         )
     if spec.kind == "forest_classifier":
-        return RandomForestClassifier(labelCol=label, featuresCol="features", seed=SEED, **p)
+        return RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, **p)
     if spec.kind == "boosted_classifier":
         return GBTClassifier(labelCol=label, featuresCol="features", seed=SEED, lossType="logistic", checkpointInterval=10, **p)
     raise ValueError(spec.kind)
@@ -79,6 +80,65 @@ def fit(spec: ModelSpec, train: DataFrame, label: str, features: Sequence[str] =
     return model
 
 
+FOREST_CHUNK_TREES = 50
+
+
+def forest_chunks(spec: ModelSpec, chunk_trees: int = FOREST_CHUNK_TREES) -> list[ModelSpec]:
+    """Split a forest preset into sub-forests of at most ``chunk_trees`` trees, each with its own seed.
+
+    A forest's prediction is the mean over its trees, so equal-size sub-forests averaged
+    give the same kind of model while only one sub-forest is held in memory at a time.
+    """
+    total = spec.params.get("numTrees", 20)
+    sizes = [chunk_trees] * (total // chunk_trees) + ([total % chunk_trees] if total % chunk_trees else [])
+    return [ModelSpec(f"{spec.name}_{i}", spec.kind, {**spec.params, "numTrees": n, "_seed": SEED + i}) for i, n in enumerate(sizes)]
+
+
+def fit_predict(spec: ModelSpec, train: DataFrame, test: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS, scratch: str | None = None):
+    """Test predictions of a preset and its feature importances (one value per feature).
+
+    Forests are trained as sub-forests whose predictions and importances are averaged,
+    weighted by their tree counts; other models are fitted once. With ``scratch``, each
+    sub-forest's predictions are written there and read back, which releases the model.
+    """
+    classify = spec.kind in ("logistic", "forest_classifier", "boosted_classifier")
+    predict = predict_classification if classify else predict_regression
+    if spec.kind not in ("forest_regression", "forest_classifier"):
+        model = fit(spec, train, label, features)
+        importances = model.featureImportances.toArray().tolist() if hasattr(model, "featureImportances") else None
+        return predict(model, test, features), importances
+    data = assemble(train, features).select("features", F.col(label).cast("double").alias(label)).cache()
+    n = data.count()
+    parts, weights, imps = [], [], []
+    for sub in forest_chunks(spec):
+        model = _estimator(sub, label, n).fit(data)
+        scored = predict(model, test, features)
+        value = "probability" if classify else "prediction"
+        weighted = scored.select("rawg_id", (F.col(value) * F.lit(float(sub.params["numTrees"]))).alias("_w"))
+        if scratch:
+            path = f"{scratch}/{sub.name}"
+            weighted.write.mode("overwrite").parquet(path)
+            parts.append(train.sparkSession.read.parquet(path))
+        else:
+            parts.append(weighted.cache())
+            parts[-1].count()
+        weights.append(sub.params["numTrees"])
+        imps.append([v * sub.params["numTrees"] for v in model.featureImportances.toArray().tolist()])
+        del model
+    data.unpersist()
+    total = float(sum(weights))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    mean = union.groupBy("rawg_id").agg((F.sum("_w") / F.lit(total)).alias("_m"))
+    if classify:
+        out = mean.select("rawg_id", F.col("_m").alias("probability"), F.when(F.col("_m") > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+    else:
+        out = mean.select("rawg_id", F.col("_m").alias("prediction"))
+    importances = [sum(col) / total for col in zip(*imps)]
+    return out, importances
+
+
 def predict_regression(model, test: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     scored = model.transform(assemble(test, features))
     return scored.select("rawg_id", F.col("prediction").cast("double").alias("prediction"))
@@ -94,9 +154,9 @@ def predict_classification(model, test: DataFrame, features: Sequence[str] = FEA
     )
 
 
-def feature_importance(model, features: Sequence[str] = FEATURE_COLUMNS, top: int = 20, digits: int = 5):
-    """(feature, importance rounded half to even, rank) rows of the ``top`` largest importances."""
-    imp = model.featureImportances.toArray().tolist()
+def feature_importance(importances: Sequence[float], features: Sequence[str] = FEATURE_COLUMNS, top: int = 20):
+    """(feature, importance, rank) rows of the ``top`` largest importances, ties by name."""
+    imp = list(importances)
     pairs = sorted(zip(features, imp), key=lambda fi: (-fi[1], fi[0]))[:top]
     return [(f, float(v), i + 1) for i, (f, v) in enumerate(pairs)]
 

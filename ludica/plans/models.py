@@ -71,12 +71,13 @@ def regression_predictions_of(spark: SparkSession, src_dir: str, name: str) -> D
 
     def build() -> DataFrame:
         train, test = _regression_sets(spark, src_dir)
-        model = ml.fit(ml.REGRESSORS[name], train, "user_rating")
+        scratch = work_path(spark, "tables", key, f"_parts_reg_{name}")
+        preds, importances = ml.fit_predict(ml.REGRESSORS[name], train, test, "user_rating", scratch=scratch)
         if name == "rf":
-            rows = ml.feature_importance(model, top=len(fe.FEATURE_COLUMNS))
+            rows = ml.feature_importance(importances, top=len(fe.FEATURE_COLUMNS))
             imp = spark.createDataFrame(rows, "feature string, importance_raw double, rank int")
             write_table(imp, work_path(spark, "tables", key, "rf_importance"))
-        return ml.predict_regression(model, test)
+        return preds
 
     return stored_table(spark, key, f"pred_reg_{name}", build)
 
@@ -86,8 +87,9 @@ def classification_predictions_of(spark: SparkSession, src_dir: str, name: str)
 
     def build() -> DataFrame:
         train, test = _scaled_sets(spark, src_dir)
-        model = ml.fit(ml.CLASSIFIERS[name], train, "is_high_rating")
-        return ml.predict_classification(model, test)
+        scratch = work_path(spark, "tables", _key(src_dir), f"_parts_clf_{name}")
+        preds, _ = ml.fit_predict(ml.CLASSIFIERS[name], train, test, "is_high_rating", scratch=scratch)
+        return preds
 
     return stored_table(spark, _key(src_dir), f"pred_clf_{name}", build)
 
