@@ -72,9 +72,25 @@ def _estimator(spec: ModelSpec, label: str, n_train: int):
     raise ValueError(spec.kind)
 
 
-def fit(spec: ModelSpec, train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS):
-    data = assemble(train, features).select("features", F.col(label).cast("double").alias(label)).cache()
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_set(train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS) -> tuple[DataFrame, int]:
+    """Cached (features, label) rows, in about one partition per 200k rows.
+
+    Tree learners run several jobs per round; sizing partitions to the data keeps the
+    per-task overhead of hundreds of rounds small while large sets stay spread out.
+    """
+    data = assemble(train, features).select("features", F.col(label).cast("double").alias(label))
     n = data.count()
+    parts = max(1, min(-(-n // ROWS_PER_TRAINING_PARTITION), data.sparkSession.sparkContext.defaultParallelism * 4))
+    data = data.repartition(parts).cache()
+    data.count()
+    return data, n
+
+
+def fit(spec: ModelSpec, train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS):
+    data, n = training_set(train, label, features)
     model = _estimator(spec, label, n).fit(data)
     data.unpersist()
     return model
@@ -107,8 +123,7 @@ def fit_predict(spec: ModelSpec, train: DataFrame, test: DataFrame, label: str,
         model = fit(spec, train, label, features)
         importances = model.featureImportances.toArray().tolist() if hasattr(model, "featureImportances") else None
         return predict(model, test, features), importances
-    data = assemble(train, features).select("features", F.col(label).cast("double").alias(label)).cache()
-    n = data.count()
+    data, n = training_set(train, label, features)
     parts, weights, imps = [], [], []
     for sub in forest_chunks(spec):
         model = _estimator(sub, label, n).fit(data)

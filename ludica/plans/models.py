@@ -122,7 +122,26 @@ def boosted_classifier(spark: SparkSession, src_dir: str) -> DataFrame:
     return classification_predictions_of(spark, src_dir, "gb")
 
 
+def ensure_models(spark: SparkSession, src_dir: str, regressors=REGRESSOR_NAMES, classifiers=CLASSIFIER_NAMES) -> None:
+    """Fit the models whose predictions are not stored yet, concurrently.
+
+    The fits are independent; submitting them from parallel threads lets Spark run
+    their small per-round jobs side by side instead of leaving cores idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = [(regression_predictions_of, m) for m in regressors] + [(classification_predictions_of, m) for m in classifiers]
+    # The shared splits and scaler are built first, once.
+    feature_table(spark, src_dir)
+    if classifiers:
+        standardize(spark, src_dir)
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for f in [pool.submit(fn, spark, src_dir, m) for fn, m in tasks]:
+            f.result()
+
+
 def _labelled_regression(spark: SparkSession, src_dir: str) -> DataFrame:
+    ensure_models(spark, src_dir, classifiers=())
     truth = feature_table(spark, src_dir).select("rawg_id", F.col("user_rating").alias("y"))
     parts = [regression_predictions_of(spark, src_dir, m).withColumn("model", F.lit(m)) for m in REGRESSOR_NAMES]
     preds = parts[0]
@@ -132,6 +151,7 @@ def _labelled_regression(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def _labelled_classification(spark: SparkSession, src_dir: str) -> DataFrame:
+    ensure_models(spark, src_dir, regressors=())
     truth = feature_table(spark, src_dir).select("rawg_id", F.col("is_high_rating").alias("label"))
     parts = [classification_predictions_of(spark, src_dir, m).withColumn("model", F.lit(m)) for m in CLASSIFIER_NAMES]
     preds = parts[0]
@@ -167,6 +187,7 @@ def roc_auc(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, src_dir: str) -> DataFrame:
+    ensure_models(spark, src_dir)
     reg = regression_metrics(spark, src_dir).select(
         "model", F.lit("regression").alias("kind"), "mae", "rmse", "r2",
         *[F.lit(None).cast("double").alias(c) for c in ("accuracy", "precision", "recall", "f1", "roc_auc")],
@@ -190,6 +211,7 @@ def unpivot_metrics(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def regression_predictions(spark: SparkSession, src_dir: str) -> DataFrame:
     """Dashboard table of test-game predictions of the four regressors; exported as CSV."""
+    ensure_models(spark, src_dir, classifiers=())
     base = cat.full_catalog(spark, src_dir).select("rawg_id", "game_name", F.col("user_rating").alias("y_true_rating"))
     out = base.join(regression_predictions_of(spark, src_dir, "rf").select("rawg_id", F.col("prediction").alias("y_pred_rf")), "rawg_id")
     for m in REGRESSOR_NAMES[1:]:
@@ -203,6 +225,7 @@ def regression_predictions(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def classification_predictions(spark: SparkSession, src_dir: str) -> DataFrame:
     """Dashboard table of test-game probabilities and classes of the three classifiers; exported as CSV."""
+    ensure_models(spark, src_dir, regressors=())
     base = cat.full_catalog(spark, src_dir).select("rawg_id", "game_name", F.col("is_high_rating").cast("int").alias("y_true_is_high_rating"))
     out = base
     for m in CLASSIFIER_NAMES:
