@@ -99,3 +99,22 @@ def surrogate_ids(df: DataFrame, key_col: str, id_col: str, n_buckets: int = DEF
     offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
     numbered = local.join(F.broadcast(offsets), "_bucket")
     return numbered.withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_bucket", "_rn", "_offset")
+
+
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds ``out_col`` = the largest ``value_col`` over rows with a smaller ``order_col`` (null for the first).
+
+    ``order_col`` must be unique and numeric. Rows are split into order ranges; a window
+    runs inside each range and the ranges' maxima (a table of ``n_buckets`` rows) carry
+    the running maximum across them.
+    """
+    bounds = value_bounds(df.select(order_col), order_col, n_buckets)
+    bucketed = df.withColumn("_bucket", _bucket_expr(F.col(order_col).cast("double"), bounds))
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.max(value_col).over(within))
+    maxima = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
+    joined = local.join(F.broadcast(carried), "_bucket")
+    best = F.when(F.col("_carry").isNull(), F.col("_local")).when(F.col("_local").isNull(), F.col("_carry")).otherwise(F.greatest("_carry", "_local"))
+    return joined.withColumn(out_col, best).drop("_bucket", "_local", "_carry")

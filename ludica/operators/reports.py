@@ -131,10 +131,10 @@ def split_list_to_rows(df: DataFrame, lists: Sequence[tuple[str, str]], key: str
 
 def late_arrivals(fetches: DataFrame, batch_col: str = "batch_id", time_col: str = "fetched_at") -> DataFrame:
     """Per batch: rows, rows written before the latest time of all earlier batches, largest lag in seconds."""
+    from ludica.operators.ranks import prior_max
+
     per_batch = fetches.groupBy(batch_col).agg(F.max(time_col).alias("_max"))
-    prior = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    # The running maximum runs over the per-batch table, a hundredth of the log's size.
-    marks = per_batch.select(batch_col, F.max("_max").over(prior).alias("_mark"))
+    marks = prior_max(per_batch, batch_col, "_max", "_mark").select(batch_col, "_mark")
     joined = fetches.join(marks, batch_col)
     lag = F.col("_mark").cast("double") - F.col(time_col).cast("double")
     late = F.col("_mark").isNotNull() & (F.col(time_col) < F.col("_mark"))

@@ -132,3 +132,14 @@ def test_box_summary_matches_numpy(spark):
     assert (g["lower_whisker"], g["upper_whisker"]) == (min(inside), max(inside))
     assert g["n_outliers"] == len(vals) - len(inside)
     assert r["empty"]["n"] == 0 and r["empty"]["q1"] is None
+
+
+def test_prior_max_matches_a_running_maximum(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.randint(0, 1000)) for i in range(200)]
+    df = spark.createDataFrame(rows, "b long, v long")
+    got = {r["b"]: r["m"] for r in ranks.prior_max(df, "b", "v", "m", n_buckets=6).collect()}
+    best = None
+    for b, v in rows:
+        assert got[b] == best
+        best = v if best is None else max(best, v)
