@@ -25,21 +25,26 @@ LENIENT_JSON = {
     "mode": "PERMISSIVE",
 }
 
-# Quoted strings (single or double, with escapes), bare words, other runs, any single char.
-_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[A-Za-z_][A-Za-z0-9_]*|[^'"A-Za-z_]+|[\s\S]"""
+# Quoted strings (single or double, with escapes), runs of text between them, a lone quote.
+_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
 # The Python words that JSON spells differently.
 _PY_WORDS = {"None": "null", "True": "true", "False": "false"}
 
 
+def _outside_strings(t: Column) -> Column:
+    for word, json_word in _PY_WORDS.items():
+        t = F.regexp_replace(t, rf"\b{word}\b", json_word)
+    return t
+
+
+def _is_quoted(t: Column) -> Column:
+    return t.startswith("'") | t.startswith('"')
+
+
 def _rewrite_words(text: Column) -> Column:
+    """Rewrite the Python words in the text between quoted strings, never inside one."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    mapped = F.transform(
-        tokens,
-        lambda t: F.when(t == "None", F.lit(_PY_WORDS["None"]))
-        .when(t == "True", F.lit(_PY_WORDS["True"]))
-        .when(t == "False", F.lit(_PY_WORDS["False"]))
-        .otherwise(t),
-    )
+    mapped = F.transform(tokens, lambda t: F.when(_is_quoted(t), t).otherwise(_outside_strings(t)))
     return F.array_join(mapped, "")
 
 

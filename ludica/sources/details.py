@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions import pyliteral as pl
-from ludica.sources.tables import table_path
+from ludica.sources.tables import spread, table_path
 
 _LIST_FIELDS = ("genres", "platforms", "developers", "publishers", "tags")
 
@@ -38,7 +38,7 @@ DETAIL_PAYLOAD_SCHEMA = T.StructType(
 
 
 def read_detail_fetches(spark: SparkSession, src_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(src_dir, "detail_fetches"))
+    return spread(spark.read.parquet(table_path(src_dir, "detail_fetches")))
 
 
 def distinct_fetches(fetches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions import pyliteral as pl
-from ludica.sources.tables import table_path
+from ludica.sources.tables import spread, table_path
 
 # Declared schema of a page body; each result stays raw so that a bad record is skipped alone.
 PAGE_BODY_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ PAGE_RECORD_SCHEMA = T.StructType(
 
 
 def read_list_pages(spark: SparkSession, src_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(src_dir, "list_pages"))
+    return spread(spark.read.parquet(table_path(src_dir, "list_pages")))
 
 
 def _with_body(df: DataFrame) -> DataFrame:

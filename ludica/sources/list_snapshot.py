@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions import pyliteral as pl
-from ludica.sources.tables import table_path
+from ludica.sources.tables import spread, table_path
 
 # Declared schema of the saved list file; columns the jobs do not name pass through as text.
 SNAPSHOT_SCHEMA = T.StructType(
@@ -51,7 +51,7 @@ NESTED_RECORD_CELLS = ("added_by_status", "esrb_rating")
 
 def read_list_snapshot(spark: SparkSession, src_dir: str) -> DataFrame:
     """The saved list table, read with the declared schema."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path(src_dir, "list_snapshot"))
+    return spread(spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path(src_dir, "list_snapshot")))
 
 
 def snapshot_raw_records(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludica.sources.tables import table_path
+from ludica.sources.tables import spread, table_path
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
 
@@ -169,7 +169,7 @@ def extract_store_pages(pages: DataFrame, sel: StorePageSelectors = StorePageSel
 
 
 def read_store_pages(spark: SparkSession, src_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(src_dir, "store_pages"))
+    return spread(spark.read.parquet(table_path(src_dir, "store_pages")))
 
 
 def latest_per_url(pages: DataFrame) -> DataFrame:

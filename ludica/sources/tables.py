@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(src_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+
+    Parsing nested text costs far more than reading it, so a small file read as one
+    split would run its whole parse in one task. Large scans are already split and
+    pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def code_version() -> str:
     """Digest of this package's source, so results stored by other code are never reused."""
     global _CODE_VERSION
