@@ -169,3 +169,14 @@ def test_rank_tests_match_pandas(spark, sf_small):
     n1 = int((vals.is_multiplayer == 1).sum())
     u = ranks[vals.is_multiplayer == 1].sum() - n1 * (n1 + 1) / 2
     assert jobs.mann_whitney_test(spark, sf_small).first()["u"] == pytest.approx(u)
+
+
+def test_studio_counts_match_the_catalog(spark, sf_small):
+    c = cat.catalog(spark, sf_small).toPandas()
+    expected = {}
+    for role, col in (("developer", "developers"), ("publisher", "publishers")):
+        pairs = {(r.rawg_id, s.strip().casefold()) for r in c.itertuples() for s in getattr(r, col) if s.strip()}
+        for _, label in pairs:
+            expected[(role, label)] = expected.get((role, label), 0) + 1
+    got = {(r["role"], r["studio_name"].casefold()): r["nb_games"] for r in jobs.studio_game_counts(spark, sf_small).collect()}
+    assert got == expected
