@@ -108,6 +108,11 @@ def detail_fetch_outcomes(spark: SparkSession, src_dir: str) -> DataFrame:
     return det.detail_fetch_outcomes(det.read_detail_fetches(spark, src_dir))
 
 
+def detail_drift(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How each game's details changed across its usable refreshes."""
+    return det.detail_drift(det.read_detail_fetches(spark, src_dir))
+
+
 def late_arrivals(spark: SparkSession, src_dir: str) -> DataFrame:
     fetches = det.distinct_fetches(det.read_detail_fetches(spark, src_dir).select("fetch_id", "batch_id", "fetched_at"))
     return reports.late_arrivals(fetches)

@@ -26,6 +26,7 @@ JOB_SQL = {
     "stream_fetch_status_windows": "hourly_fetch_status",
     "pending_details": "pending_details",
     "duplicate_audit": "feed_key_audit",
+    "detail_drift": "detail_drift",
 }
 
 

@@ -137,3 +137,24 @@ def detail_fetch_outcomes(fetches: DataFrame) -> DataFrame:
         F.min(F.when(F.col("ok"), F.col("fetched_at"))).alias("first_ok_at"),
         F.max_by(F.col("http_status"), F.col("fetch_id")).cast("int").alias("last_status"),
     )
+
+
+DRIFT_FIELDS = ("name", "rating", "ratings_count", "playtime", "updated")
+
+
+def detail_drift(fetches: DataFrame, fields: tuple[str, ...] = DRIFT_FIELDS) -> DataFrame:
+    """Per payload id: usable fetches and how many distinct values each field took across them.
+
+    Distinct counts aggregate (id, value) pairs first, so a game refreshed very often is
+    reduced map-side like any other; ``drifted`` marks games with any field changing.
+    """
+    ok = parse_fetches(fetches).filter(F.col("ok"))
+    values = ok.select(F.col("p.id").alias("rawg_id"), "fetch_id", *[F.col(f"p.{f}").cast("string").alias(f) for f in fields])
+    agg = values.groupBy("rawg_id").agg(
+        F.count_distinct("fetch_id").alias("n_fetches"),
+        F.min("fetch_id").alias("first_fetch_id"),
+        F.max("fetch_id").alias("last_fetch_id"),
+        *[F.count_distinct(F.coalesce(F.col(f), F.lit("\u0000null"))).alias(f"n_{f}_values") for f in fields],
+    )
+    changed = sum((F.when(F.col(f"n_{f}_values") > 1, 1).otherwise(0) for f in fields), F.lit(0))
+    return agg.withColumn("drifted", changed > 0)

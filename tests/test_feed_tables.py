@@ -26,6 +26,7 @@ JOBS = {
     "append_new_games": jobs.append_new_games,
     "pending_details": jobs.pending_details,
     "duplicate_audit": jobs.duplicate_audit,
+    "detail_drift": jobs.detail_drift,
 }
 
 
