@@ -167,7 +167,7 @@ def regression_metrics(spark: SparkSession, src_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, src_dir: str) -> DataFrame:
     forest_regression(spark, src_dir)
     imp = spark.read.parquet(work_path(spark, "tables", _key(src_dir), "rf_importance"))
-    return imp.filter(F.col("rank") <= 20).select("feature", round_half_even(F.col("importance_raw"), 5).alias("importance"), "rank")
+    return imp.filter(F.col("rank") <= 20).select("feature", round_half_even(F.col("importance_raw"), 5).alias("importance"), "rank").orderBy("rank")
 
 
 def binary_metrics(spark: SparkSession, src_dir: str) -> DataFrame:
