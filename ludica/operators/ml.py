@@ -17,7 +17,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludica.functions.numeric import round_half_even
 from ludica.operators.features import FEATURE_COLUMNS
 
 SEED = 42
@@ -258,7 +257,3 @@ def classification_report(preds: DataFrame, label: str = "label", model_col: str
     )
     out = agg.select(model_col, F.explode(rows).alias("r")).select(model_col, "r.*")
     return out.withColumn("support", F.col("support").cast("bigint"))
-
-
-def round_importance(v: float, digits: int = 5) -> F.Column:
-    return round_half_even(F.lit(v), digits)

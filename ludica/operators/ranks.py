@@ -78,13 +78,6 @@ def average_ranks(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
     return cc.withColumn("avg_rank", F.col("cum").cast("double") - (F.col("cnt").cast("double") - F.lit(1.0)) / F.lit(2.0))
 
 
-def dense_row_numbers(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Adds ``row_number`` 1..n within each group, ordered by a unique value column."""
-    cc = cumulative_counts(df.select(*group_cols, value_col), value_col, group_cols, None, n_buckets)
-    numbered = cc.select(*group_cols, value_col, F.col("cum").alias("row_number"), "n_group")
-    return df.join(numbered, [*group_cols, value_col], "inner")
-
-
 def surrogate_ids(df: DataFrame, key_col: str, id_col: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``id_col`` = distinct integers 1..n over a unique key, stable for the same input.
 
