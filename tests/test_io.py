@@ -73,3 +73,13 @@ def test_batches_replace_only_what_is_written(spark):
     assert sorted(spark.read.parquet(path).collect()) == first
     summary = {r["batch_id"]: r.asDict() for r in ck.batch_summary(spark.read.parquet(path)).collect()}
     assert summary[0] == {"batch_id": 0, "n_fetches": 2, "first_fetch_id": 1, "last_fetch_id": 2, "n_ok": 1}
+
+
+def test_spread_only_splits_small_scans(spark):
+    from ludica.sources.tables import spread
+
+    target = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == target
+    wide = spark.range(100).repartition(target + 3)
+    assert spread(wide).rdd.getNumPartitions() == target + 3
