@@ -181,3 +181,12 @@ def test_studio_counts_match_the_catalog(spark, sf_small):
             expected[(role, label)] = expected.get((role, label), 0) + 1
     got = {(r["role"], r["studio_name"].casefold()): r["nb_games"] for r in jobs.studio_game_counts(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_catalog_csv_reads_back_unchanged(spark, sf_small):
+    from ludica.sources.csv_io import catalog_for_export
+
+    back = jobs.export_catalog_csv(spark, sf_small)
+    expected = catalog_for_export(cat.catalog(spark, sf_small))
+    assert back.schema == expected.schema
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
