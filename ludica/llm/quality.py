@@ -164,22 +164,23 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, web: Column | None = None)
     return _fit(positive, unlabelled, 0.95 * prior)
 
 
-def score_quality(docs: DataFrame, model: Network | None) -> DataFrame:
-    """``doc_id`` and ``quality_score`` (0 to 1) of every row, from its whole text alone.
+def quality_score(text: str, model: Network | None) -> Column:
+    """Score (0 to 1) of a text column, from each whole text alone.
 
     Null texts count as empty, and an empty text gets the score of its empty statistics. Without
     a model every score is 0.5.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            offsets, data = string_buffers(batch.column("text"))
+            offsets, data = string_buffers(batch)
             out = [np.zeros(0)]
             for a, b in slices(offsets, SLICE_BYTES):
                 out.append(model.score(features(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])) if model else np.full(b - a, 0.5))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(out))], ["doc_id", "quality_score"])
+            yield pa.array(np.concatenate(out))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, quality_score double")
+    return score(text)
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -191,4 +192,5 @@ def quality_scores(spark: SparkSession, src_dir: str) -> DataFrame:
     """Quality of every document, learnt from the trusted part of the labels outside the held-out fold."""
     docs, labels = (spark.read.parquet(f"{src_dir}/{name}.parquet") for name in ("documents", "labels"))
     model = fit_quality(docs, labels.where((F.col("quality") == 1) & ~held_out()), ~held_out())
-    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
