@@ -9,6 +9,7 @@ below it, and leaves out branches that can't reach the threshold any more.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from ludica.llm.texts import mix, ngrams, slices, string_buffers, words
 SHINGLE, THRESHOLD = 5, 75
 #: Shingles of the sets that one task joins, about.
 KEYS_PER_TILE = 1_500_000
+#: Shingles in more than this share of the sets left to join are common. There are at most a thousand times as
+#: many as a set has shingles on average, so all executors can hold them.
+COMMON = 0.001
 SLICE_BYTES = 4 << 20
 
 
@@ -144,6 +148,10 @@ def link_groups(keys: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         other = group != group[place]
         if not other.any():
             break
+        size = tree.sizes[place]  # links need sizes that are close
+        other &= (THRESHOLD * tree.sizes <= 100 * size) & (THRESHOLD * size <= 100 * tree.sizes)
+        if not other[place + 1 :].any():
+            continue
         present[own] = True
         joined = np.unique(np.append(group[tree.partners(place, present, other)], group[place]))
         present[own] = False
@@ -195,7 +203,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     def merged(column: pa.Array) -> pa.Array:
         return pa.array([joined_keys(blocks).tobytes() for blocks in column.to_pylist()], pa.binary())
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    @F.arrow_udf("array<long>")
+    def unpacked(keys: pa.Array) -> pa.Array:
+        offsets, data = string_buffers(keys)
+        return pa.ListArray.from_arrays(pa.array(offsets // 8, pa.int32()), pa.array(data.view(np.int64)))
+
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     sizes = stored(docs.mapInArrow(count, "doc_id long, n_shingles long"), "sizes")
     shared = shared_keys(docs, shingle_keys, bucket_count(docs, 6.5), earlier=False)
     # a linked document shares at least THRESHOLD % of its own shingles
@@ -209,12 +222,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = stored(alike.join(first, "set").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "copies")
     sets = held.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
 
-    # linked documents have a shingle in common among the first n - ceil(0.75 n) + 1, counting those that nobody shares first
+    # Linked documents have a shingle in common among the first n - ceil(0.75 n) + 1 in any order. Those that nobody
+    # shares come first and the most common ones last, so that a common passage doesn't bring unlike documents together.
+    count = max(2, math.ceil(COMMON * sets.count()))
+    hot = sets.select(F.explode(unpacked("keys")).alias("key")).groupBy("key").count().where(F.col("count") > count).select("key").toArrow()
+    common = spark.sparkContext.broadcast(np.sort(hot.column("key").to_numpy()))
+
     @F.arrow_udf("array<long>")
     def beginning(keys: pa.Array, n: pa.Array) -> pa.Array:
         out = []
         for blob, size in zip(keys.to_pylist(), n.to_pylist(), strict=True):
             own = np.frombuffer(blob, np.int64)
+            own = own[np.argsort(np.isin(own, common.value), kind="stable")]
             out.append(own[: len(own) + 1 + -THRESHOLD * size // 100])
         return pa.array(out, pa.list_(pa.int64()))
 
