@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import product
 
 import ahocorasick
@@ -14,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_CASELESS = re.ASCII | re.IGNORECASE
-#: Kind, keywords that must start a match (in lower case), pattern, group whose length counts, least length.
+#: Hexadecimal digits that mark a run of them.
+HEX_KEYWORD = 4
+#: Kind, keywords that must start a match (in lower case; for ``hex``, any HEX_KEYWORD digits), pattern, group whose length counts, least length.
 KINDS = (
     ("assign", ("password", "passwd", "secret", "token", "apikey", "api_key"), re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ASCII_CASELESS), 2, 8),
     ("access", ("akia",), re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
-    ("hex", tuple(map("".join, product("0123456789abcdef", repeat=4))), re.compile(r"[0-9a-f]+"), 0, 32),
+    ("hex", (), re.compile(r"[0-9a-f]+"), 0, 32),
     ("checked", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"), re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), 1, 36),
 )
 BASE_KINDS = ("assign", "access", "hex")
@@ -34,14 +35,19 @@ def valid_checksum(body: str) -> bool:
     return value == zlib.crc32(body[:30].encode())
 
 
-@cache
+#: The automaton of all keywords, compiled when first needed.
+_COMPILED: list[ahocorasick.Automaton] = []
+
+
 def _automaton() -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for kind, (_, keywords, *_) in enumerate(KINDS):
-        for word in keywords:
-            found.add_word(word, (kind, len(word)))
-    found.make_automaton()
-    return found
+    if not _COMPILED:
+        found = ahocorasick.Automaton()
+        for kind, (name, keywords, *_) in enumerate(KINDS):
+            for word in map("".join, product("0123456789abcdef", repeat=HEX_KEYWORD)) if name == "hex" else keywords:
+                found.add_word(word, (kind, len(word)))
+        found.make_automaton()
+        _COMPILED.append(found)
+    return _COMPILED[0]
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:

@@ -122,6 +122,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     less than its good part does, so the ratio of both tails bounds the share from above;
     the least bound, with allowance for sampling error, is the estimate.
     """
+    rng = np.random.default_rng(1)
+    positive, unlabelled = (part[rng.permutation(len(part))] for part in (positive, unlabelled))
     net = _fit(positive[::2], unlabelled[::2], 0, steps=600)
     p, u = np.sort(net.margin(positive[1::2])), np.sort(net.margin(unlabelled[1::2]))
     cut = np.quantile(p, np.linspace(0, 0.95, 96))

@@ -36,8 +36,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP = _powers(_BASE, BLOCK)
-_DOWN = _powers(pow(_BASE, -1, 2**64), BLOCK)
+#: Powers of the base and of its inverse, made when first needed.
+_POWERS: list[np.ndarray] = []
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -103,15 +103,16 @@ def words(offsets: np.ndarray, data: np.ndarray, lower: bool = False) -> Words:
     start, end = np.flatnonzero(begin), np.flatnonzero(stop) + 1
     key = np.empty(len(start), np.uint64)
     table = _BYTE[_LOWER] if lower else _BYTE
+    up, down = _POWERS or _POWERS.extend((_powers(_BASE, BLOCK), _powers(pow(_BASE, -1, 2**64), BLOCK))) or _POWERS
     at = 0
     while at < len(start):
         upto = int(np.searchsorted(end, start[at] + BLOCK - 1, "right"))
         if upto > at:
             origin = start[at]
             sums = np.zeros(end[upto - 1] - origin + 1, np.uint64)
-            np.cumsum(table[data[origin : end[upto - 1]]] * _UP[: len(sums) - 1], out=sums[1:])
+            np.cumsum(table[data[origin : end[upto - 1]]] * up[: len(sums) - 1], out=sums[1:])
             left = start[at:upto] - origin
-            key[at:upto] = (sums[end[at:upto] - origin] - sums[left]) * _DOWN[left]
+            key[at:upto] = (sums[end[at:upto] - origin] - sums[left]) * down[left]
         at = max(upto, at + 1)
     for i in np.flatnonzero(end - start > LONG_WORD):
         text = data[start[i] : end[i]]
