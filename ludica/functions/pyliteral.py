@@ -26,7 +26,8 @@ LENIENT_JSON = {
 }
 
 # Quoted strings (single or double, with escapes), runs of text between them, a lone quote.
-_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
+# Possessive repeats keep the matcher's stack flat however long a string is.
+_TOKEN = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]+|['"]"""
 # The Python words that JSON spells differently.
 _PY_WORDS = {"None": "null", "True": "true", "False": "false"}
 
@@ -58,8 +59,9 @@ def python_literal_to_json(text: Column) -> Column:
     ).otherwise(fixed)
 
 
-def _starts_with(text: Column, char: str) -> Column:
-    return F.ltrim(text).startswith(char)
+def starts_with(text: Column, char: str) -> Column:
+    """Whether the first character that isn't white space (line breaks and tabs included) is ``char``."""
+    return text.rlike(rf"^\s*\{char}")
 
 
 def list_elements(text: Column, lenient: bool = True) -> Column:
@@ -70,7 +72,7 @@ def list_elements(text: Column, lenient: bool = True) -> Column:
     """
     source = python_literal_to_json(text) if lenient else text
     raw = F.from_json(source, T.ArrayType(T.StringType()), LENIENT_JSON)
-    raw = F.when(_starts_with(source, "["), raw)
+    raw = F.when(starts_with(source, "["), raw)
     records = F.filter(raw, lambda e: e.startswith("{"))
     return F.coalesce(records, F.array().cast("array<string>"))
 
@@ -79,14 +81,14 @@ def list_readable(text: Column, lenient: bool = True) -> Column:
     """True when a non-null list cell parses as a list."""
     source = python_literal_to_json(text) if lenient else text
     raw = F.from_json(source, T.ArrayType(T.StringType()), LENIENT_JSON)
-    return text.isNull() | (_starts_with(source, "[") & raw.isNotNull())
+    return text.isNull() | (starts_with(source, "[") & raw.isNotNull())
 
 
 def record_text(text: Column, lenient: bool = True) -> Column:
     """The cell as JSON text when it is a readable record, else null."""
     source = python_literal_to_json(text) if lenient else text
     check = F.from_json(source, T.MapType(T.StringType(), T.StringType()), LENIENT_JSON)
-    return F.when(_starts_with(source, "{") & check.isNotNull(), source)
+    return F.when(starts_with(source, "{") & check.isNotNull(), source)
 
 
 def parse_elements(elements: Column, schema: str | T.DataType) -> Column:

@@ -138,7 +138,7 @@ def parse_date(col: Column) -> Column:
 def parse_timestamp_ntz(col: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` text as a timestamp without time zone; otherwise null."""
     ok = col.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
-    return F.when(ok, F.to_timestamp_ntz(F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("string")))
+    return F.when(ok, col.try_cast("timestamp_ntz"))
 
 
 def normalize_dates(df: DataFrame, released_col: str = "released", updated_col: str = "updated") -> DataFrame:

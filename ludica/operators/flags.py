@@ -39,7 +39,6 @@ TAG_SYNONYMS = {
 }
 
 HIGH_RATING_THRESHOLD = 4.0
-DEFAULT_MAX_COLUMNS = 10_000
 
 
 
@@ -105,57 +104,40 @@ def tag_key(name: Column) -> Column:
     return expr.otherwise(slug_key(name))
 
 
-def discover(df: DataFrame, items: Column, keyer: Callable[[Column], Column], max_columns: int = DEFAULT_MAX_COLUMNS) -> list[str]:
-    """Sorted distinct keys of the items of a list column (a bounded vocabulary)."""
-    keys = df.select(F.explode(items).alias("item")).filter(F.col("item").isNotNull() & (F.col("item") != ""))
-    keys = keys.select(keyer(F.col("item")).alias("k")).distinct()
-    rows = keys.limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"vocabulary exceeds {max_columns} columns; pass a vocabulary or raise the cap")
-    return sorted(r["k"] for r in rows)
-
-
-def encode_flags(df: DataFrame, items: Column, keyer: Callable[[Column], Column], columns: Sequence[tuple[str, str]], id_cols: Sequence[str]) -> DataFrame:
+def encode_flags(df: DataFrame, items: Column, keyer: Callable[[Column], Column], prefix: str, vocabulary: Sequence[str] | None, id_cols: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """Long indicators: one row per input row and column, flag 1 when some item maps to its key.
 
-    ``columns`` pairs each output column name with the key it marks.
+    The columns are the keys of all items, or those of ``vocabulary``; they stay a table, however
+    many there are. An item that slugs to the empty key has a column only with ``keep_empty``.
     """
-    keys = F.array_distinct(F.transform(F.coalesce(items, empty_strings()), keyer))
-    spec = F.array(*[F.struct(F.lit(name).alias("flag_column"), F.lit(key).alias("key")) for name, key in columns])
-    pairs = F.transform(spec, lambda s: F.struct(s.getField("flag_column").alias("flag_column"), _flag(F.array_contains(keys, s.getField("key"))).alias("flag")))
-    return df.select(*id_cols, F.explode(pairs).alias("_f")).select(*id_cols, "_f.flag_column", "_f.flag")
+    keyed = df.select(*id_cols, F.array_distinct(F.transform(F.coalesce(items, empty_strings()), keyer)).alias("_keys"))
+    if vocabulary is None:
+        found = df.select(F.explode(items).alias("item")).filter(F.col("item").isNotNull())
+        found = found if keep_empty else found.filter(F.col("item") != "")
+        columns = found.select(keyer(F.col("item")).alias("_key")).distinct()
+    else:
+        columns = df.sparkSession.createDataFrame([(k,) for k in vocabulary], "_key string")
+    # every game has a row for every column, so the result is the full product by definition
+    pairs = keyed.crossJoin(columns)
+    return pairs.select(*id_cols, F.concat(F.lit(prefix), "_key").alias("flag_column"), _flag(F.array_contains("_keys", F.col("_key"))).alias("flag"))
 
 
 def genre_flags(df: DataFrame, genres_col: str = "genres_list", vocabulary: Sequence[str] | None = None, id_cols: Sequence[str] = ("rawg_id",)) -> DataFrame:
     """One flag per discovered genre column name; exact membership, so RPG never marks Action RPG."""
-    keyer = genre_column_name
-    vocab = list(vocabulary) if vocabulary is not None else discover(df, _arr(genres_col), keyer)
-    return encode_flags(df, _arr(genres_col), keyer, [(k, k) for k in vocab], id_cols)
+    return encode_flags(df, _arr(genres_col), genre_column_name, "", vocabulary, id_cols)
 
 
 def store_flags(df: DataFrame, stores_col: str = "store_list", vocabulary: Sequence[str] | None = None, id_cols: Sequence[str] = ("rawg_id",)) -> DataFrame:
-    vocab = list(vocabulary) if vocabulary is not None else discover(df, _arr(stores_col), store_key)
-    return encode_flags(df, _arr(stores_col), store_key, [(f"store_{k}", k) for k in vocab], id_cols)
+    return encode_flags(df, _arr(stores_col), store_key, "store_", vocabulary, id_cols)
 
 
 def tag_flags(df: DataFrame, tags_col: str = "tags_list", vocabulary: Sequence[str] | None = None, id_cols: Sequence[str] = ("rawg_id",)) -> DataFrame:
-    vocab = list(vocabulary) if vocabulary is not None else _discover_with_empty(df, _arr(tags_col), tag_key)
-    return encode_flags(df, _arr(tags_col), tag_key, [(f"tag_{k}", k) for k in vocab], id_cols)
+    return encode_flags(df, _arr(tags_col), tag_key, "tag_", vocabulary, id_cols, keep_empty=True)
 
 
 def esrb_flags(df: DataFrame, esrb_col: str = "esrb_rating_list", vocabulary: Sequence[str] | None = None, id_cols: Sequence[str] = ("rawg_id",)) -> DataFrame:
     items = F.when(F.col(esrb_col).isNotNull(), F.array(F.col(esrb_col))).otherwise(empty_strings())
-    vocab = list(vocabulary) if vocabulary is not None else _discover_with_empty(df, items, tag_key)
-    return encode_flags(df, items, tag_key, [(f"esrb_{k}", k) for k in vocab], id_cols)
-
-
-def _discover_with_empty(df: DataFrame, items: Column, keyer: Callable[[Column], Column], max_columns: int = DEFAULT_MAX_COLUMNS) -> list[str]:
-    """As ``discover`` but an item that slugs to the empty key still yields a column."""
-    keys = df.select(F.explode(items).alias("item")).filter(F.col("item").isNotNull())
-    rows = keys.select(keyer(F.col("item")).alias("k")).distinct().limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"vocabulary exceeds {max_columns} columns; pass a vocabulary or raise the cap")
-    return sorted(r["k"] for r in rows)
+    return encode_flags(df, items, tag_key, "esrb_", vocabulary, id_cols, keep_empty=True)
 
 
 def has_store_key(stores_col: str, key: str) -> Column:

@@ -41,8 +41,8 @@ REGRESSORS = {
 
 CLASSIFIERS = {
     "logreg": ModelSpec("logreg", "logistic", {"maxIter": 500}),
-    # A node below 5 games is not split; MLlib bounds the child size instead, 2 is the nearest bound.
-    "rf": ModelSpec("rf", "forest_classifier", {"numTrees": 300, "featureSubsetStrategy": "sqrt", "maxDepth": MAX_TREE_DEPTH, "minInstancesPerNode": 2}),
+    # A node below 5 games is not split; MLlib bounds the child size instead, and children of 3 need at least 6.
+    "rf": ModelSpec("rf", "forest_classifier", {"numTrees": 300, "featureSubsetStrategy": "sqrt", "maxDepth": MAX_TREE_DEPTH, "minInstancesPerNode": 3}),
     "gb": ModelSpec("gb", "boosted_classifier", {"maxIter": 300, "stepSize": 0.05, "maxDepth": 3}),
 }
 
@@ -71,18 +71,18 @@ def _estimator(spec: ModelSpec, label: str, n_train: int):
     raise ValueError(spec.kind)
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 20_000
 
 
 def training_set(train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS) -> tuple[DataFrame, int]:
-    """Cached (features, label) rows, in about one partition per 200k rows.
+    """Cached (features, label) rows, in one partition per 20k rows.
 
     Tree learners run several jobs per round; sizing partitions to the data keeps the
     per-task overhead of hundreds of rounds small while large sets stay spread out.
     """
     data = assemble(train, features).select("features", F.col(label).cast("double").alias(label))
     n = data.count()
-    parts = max(1, min(-(-n // ROWS_PER_TRAINING_PARTITION), data.sparkSession.sparkContext.defaultParallelism * 4))
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))  # by the data alone: sampling depends on the partitions
     data = data.repartition(parts).cache()
     data.count()
     return data, n
@@ -182,7 +182,7 @@ def regression_metrics(preds: DataFrame, label: str = "y", model_col: str = "mod
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sum(err * err).alias("_sse"),
-        (F.sum(F.col(label) * F.col(label)) - F.sum(F.col(label)) * F.sum(F.col(label)) / F.count("*")).alias("_sst"),
+        F.when(F.min(label) < F.max(label), F.var_pop(label) * F.count("*")).alias("_sst"),
         F.count("*").alias("n"),
     )
     return per.select(

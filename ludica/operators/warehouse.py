@@ -19,7 +19,6 @@ LABEL_COLLATION = "UNICODE_CI_AI"
 
 STAGING_COLUMNS = ("rawg_id", "game_name", "release_date", "user_rating", "ratings_count", "avg_playtime_hours")
 GAMES_COLUMNS = ("game_id", *STAGING_COLUMNS)
-BROADCAST_DIMENSION_ROWS = 1_000_000
 
 
 def staging_table(catalog: DataFrame, lists=("genres_list", "platforms_list", "store_list"), sep: str = ", ") -> DataFrame:
@@ -59,9 +58,6 @@ def bridge(catalog: DataFrame, games: DataFrame, dim: DataFrame, list_col: str,
     """Distinct (game, label) pairs of every list item, resolved to both surrogate keys."""
     items = _items(catalog, list_col, max_items).select("rawg_id", label_key(F.col("label")).alias("_key"))
     dim_keyed = dim.select(id_col, name_col, label_key(F.col(name_col)).alias("_key"))
-    n_dim = dim.count()
-    if n_dim <= BROADCAST_DIMENSION_ROWS:
-        dim_keyed = F.broadcast(dim_keyed)
     pairs = items.join(dim_keyed, "_key").select("rawg_id", id_col, name_col).distinct()
     linked = pairs.join(games.select("game_id", "rawg_id"), "rawg_id")
     return linked.select("game_id", id_col, "rawg_id", name_col)
@@ -112,14 +108,14 @@ def constraint_audit(games: DataFrame, dims: dict[str, tuple[DataFrame, str, str
 def genre_ratings(games: DataFrame, game_genres: DataFrame, genres: DataFrame, min_games: int = 20) -> DataFrame:
     """Mean rating (2 decimals, half away from zero) and rated games per genre, best first."""
     rated = games.filter(F.col("user_rating").isNotNull() & ~F.isnan("user_rating")).select("game_id", "user_rating")
-    linked = game_genres.select("game_id", "genre_id").distinct().join(rated, "game_id").join(F.broadcast(genres.select("genre_id", "genre_name")), "genre_id")
+    linked = game_genres.select("game_id", "genre_id").distinct().join(rated, "game_id").join(genres.select("genre_id", "genre_name"), "genre_id")
     agg = linked.groupBy("genre_name").agg(F.avg("user_rating").alias("_avg"), F.count_distinct("game_id").alias("nb_games"))
     out = agg.filter(F.col("nb_games") >= min_games).select("genre_name", F.round("_avg", 2).alias("avg_rating"), "nb_games")
     return out.orderBy(F.desc("avg_rating"), F.col("genre_name").cast("binary"))
 
 
 def store_game_counts(game_stores: DataFrame, stores: DataFrame) -> DataFrame:
-    linked = game_stores.select("game_id", "store_id").join(F.broadcast(stores.select("store_id", "store_name")), "store_id")
+    linked = game_stores.select("game_id", "store_id").join(stores.select("store_id", "store_name"), "store_id")
     agg = linked.groupBy("store_name").agg(F.count_distinct("game_id").alias("nb_games"))
     return agg.orderBy(F.desc("nb_games"), F.col("store_name").cast("binary"))
 

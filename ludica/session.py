@@ -39,31 +39,24 @@ def build_session(
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    apply_runtime_conf(spark)
-    return spark
-
-
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs need (UTC, dynamic overwrite, AQE)."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+    return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: ``spark.checkpoint.dir`` or a per-session one."""
-    app_id = spark.sparkContext.applicationId
-    if app_id in _WORK_ROOTS:
-        return _WORK_ROOTS[app_id]
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        root = configured.rstrip("/")
-    else:
-        root = tempfile.mkdtemp(prefix="ludica-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    apply_runtime_conf(spark)
-    _WORK_ROOTS[app_id] = root
-    return root
+    """Shared folder for stored tables: ``spark.checkpoint.dir``, or on a local master a new one for each session.
+
+    Raises on a cluster that names no folder, since executors can't see the driver's disk.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _WORK_ROOTS:
+        configured = context.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = configured.rstrip("/") if configured else tempfile.mkdtemp(prefix="ludica-")
+        if not configured:
+            context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        _WORK_ROOTS[context.applicationId] = root
+    return _WORK_ROOTS[context.applicationId]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions import pyliteral as pl
+from ludica.functions.pyliteral import starts_with
 from ludica.sources.tables import spread, table_path
 
 _LIST_FIELDS = ("genres", "platforms", "developers", "publishers", "tags")
@@ -48,7 +49,7 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Adds ``p`` (parsed payload), ``is_object`` and ``ok`` (usable fetch)."""
-    starts = F.ltrim(F.col("payload")).startswith("{")
+    starts = starts_with(F.col("payload"), "{")
     parsed = F.when(starts, F.from_json(F.col("payload"), DETAIL_PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
     out = fetches.withColumn("p", parsed)
     # A corrupt marker also flags a value of the wrong type; only then is the text re-read as a plain object.
@@ -76,7 +77,7 @@ def quarantine_bad_fetches(fetches: DataFrame) -> DataFrame:
 
 def records(col: str) -> Column:
     """Element texts of a list column that are records."""
-    return F.filter(F.col(col), lambda e: F.ltrim(e).startswith("{"))
+    return F.filter(F.col(col), lambda e: starts_with(e, "{"))
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:

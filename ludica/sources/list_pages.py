@@ -51,7 +51,7 @@ def read_list_pages(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def _with_body(df: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), PAGE_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return df.withColumn("_page", F.when(F.ltrim(F.col("body")).startswith("{"), body))
+    return df.withColumn("_page", F.when(pl.starts_with(F.col("body"), "{"), body))
 
 
 def _valid(df: DataFrame):
@@ -81,7 +81,7 @@ def page_raw_records(pages: DataFrame) -> DataFrame:
         "page_no",
         "fetched_at",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        F.when(F.ltrim(F.col("_text")).startswith("{"), F.from_json(F.col("_text"), PAGE_RECORD_SCHEMA)).alias("r"),
+        F.when(pl.starts_with(F.col("_text"), "{"), F.from_json(F.col("_text"), PAGE_RECORD_SCHEMA)).alias("r"),
     ).filter(F.col("r.id").isNotNull())
     return records.select(
         F.col("r.id").alias("rawg_id"),
@@ -102,7 +102,7 @@ def page_raw_records(pages: DataFrame) -> DataFrame:
         F.col("r.playtime").alias("playtime"),
         F.col("r.suggestions_count").alias("suggestions_count"),
         *[
-            F.coalesce(F.filter(F.col(f"r.{c}"), lambda e: F.ltrim(e).startswith("{")), F.array().cast("array<string>")).alias(f"{c}_elems")
+            F.coalesce(F.filter(F.col(f"r.{c}"), lambda e: pl.starts_with(e, "{")), F.array().cast("array<string>")).alias(f"{c}_elems")
             for c in ("ratings", "platforms", "genres", "stores", "tags")
         ],
         pl.record_text(F.col("r.added_by_status"), lenient=False).alias("status_text"),

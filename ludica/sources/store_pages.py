@@ -54,14 +54,15 @@ EXTRACTED_SCHEMA = T.StructType(
 
 
 class _Node:
-    __slots__ = ("tag", "classes", "text", "label_text", "links", "is_row")
+    __slots__ = ("tag", "classes", "text", "label_text", "links", "is_row", "at")
 
-    def __init__(self, tag: str, classes: set[str]):
+    def __init__(self, tag: str, classes: set[str], at: int):
+        self.at = at
         self.tag = tag
         self.classes = classes
         self.text: list[str] = []
-        self.label_text: list[str] = []
-        self.links: list[str] = []
+        self.label_text: list[tuple[int, str]] = []
+        self.links: list[tuple[int, str]] = []
         self.is_row = False
 
 
@@ -70,11 +71,11 @@ class _PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.sel = sel
         self.stack: list[_Node] = []
-        self.name: str | None = None
-        self.release: str | None = None
-        self.review: str | None = None
-        self.tags: list[str] = []
-        self.rows: list[tuple[str, list[str]]] = []
+        # An element is read when it ends, but counts from where it began: fields hold (position, text).
+        self.opened = 0
+        self.found: dict[str, tuple[int, str]] = {}
+        self.marked: list[tuple[int, str]] = []
+        self.labelled: list[tuple[int, str, list[str]]] = []
 
     def _matches(self, node: _Node, spec: tuple[str, str]) -> bool:
         return node.tag == spec[0] and spec[1] in node.classes
@@ -86,7 +87,8 @@ class _PageParser(HTMLParser):
         for key, value in attrs:
             if key == "class" and value:
                 classes.update(value.split())
-        node = _Node(tag, classes)
+        self.opened += 1
+        node = _Node(tag, classes, self.opened)
         node.is_row = self._matches(node, self.sel.row)
         self.stack.append(node)
 
@@ -107,27 +109,28 @@ class _PageParser(HTMLParser):
     def _close(self, node: _Node) -> None:
         text = "".join(node.text).strip()
         sel = self.sel
-        if self._matches(node, sel.name) and self.name is None:
-            self.name = text
-        elif self._matches(node, sel.release) and self.release is None:
-            self.release = text
-        elif self._matches(node, sel.review) and self.review is None:
-            self.review = text
+        for field, spec in (("name", sel.name), ("release", sel.release), ("review", sel.review)):
+            if self._matches(node, spec):
+                self.found[field] = min(self.found.get(field, (node.at, text)), (node.at, text))
+                break
         if self._matches(node, sel.tag):
-            self.tags.append(text)
+            self.marked.append((node.at, text))
         row = next((n for n in reversed(self.stack) if n.is_row), None)
         if row is not None:
             if self._matches(node, sel.row_label):
-                row.label_text.append(text)
+                row.label_text.append((node.at, text))
             elif node.tag == "a":
-                row.links.append(text)
+                row.links.append((node.at, text))
         if node.is_row:
-            self.rows.append((" ".join(node.label_text), node.links))
+            self.labelled.append((node.at, " ".join(t for _, t in sorted(node.label_text)), [t for _, t in sorted(node.links)]))
 
     def finish(self) -> None:
         self.close()
         while self.stack:
             self._close(self.stack.pop())
+        self.name, self.release, self.review = (self.found.get(field, (0, None))[1] for field in ("name", "release", "review"))
+        self.tags = [text for _, text in sorted(self.marked)]
+        self.rows = [(label, links) for _, label, links in sorted(self.labelled)]
 
 
 def parse_store_page(html: str | None, sel: StorePageSelectors = StorePageSelectors()) -> dict:

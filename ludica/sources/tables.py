@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,56 +18,43 @@ def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(src_dir, name))
 
 
+#: Largest scan that is dealt anew, by the planner's estimate.
+SPREAD_BYTES = 256 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+    """Spread a small scan over the cluster's cores when it yields fewer partitions than that.
 
     Parsing nested text costs far more than reading it, so a small file read as one
-    split would run its whole parse in one task. Large scans are already split and
-    pass through unchanged, without a shuffle.
+    split would run its whole parse in one task. Scans above ``SPREAD_BYTES`` have
+    splits enough and pass through without a shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if df.rdd.getNumPartitions() < target and size <= SPREAD_BYTES:
         return df.repartition(target)
     return df
 
 
-def code_version() -> str:
-    """Digest of this package's source, so results stored by other code are never reused."""
-    global _CODE_VERSION
-    if _CODE_VERSION is None:
-        digest = hashlib.sha1()
-        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        for dp, _, fs in sorted(os.walk(root)):
-            for f in sorted(fs):
-                if f.endswith((".py", ".sql")):
-                    with open(os.path.join(dp, f), "rb") as fh:
-                        digest.update(f.encode())
-                        digest.update(fh.read())
-        _CODE_VERSION = digest.hexdigest()[:8]
-    return _CODE_VERSION
-
-
-_CODE_VERSION: str | None = None
+#: Raised by hand when a stored table's content changes for the same input.
+STORED_FORMAT = 2
 
 
 def fingerprint(src_dir: str, names: tuple[str, ...] = FEED_TABLES) -> str:
-    """Short digest of a feed folder's files (path, size, modification time) and of the code.
+    """Short digest of a feed folder's files (path, size, modification time), on any file system.
 
     Stored results are keyed by it, so a changed input never reuses an old result.
     """
-    digest = hashlib.sha1()
-    digest.update(code_version().encode())
-    digest.update(os.path.abspath(src_dir).encode())
+    spark = SparkSession.active()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
     for name in names:
-        path = table_path(src_dir, name)
-        if os.path.isdir(path):
-            entries = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(path) for f in fs)
-        else:
-            entries = [path]
-        for entry in entries:
-            try:
-                st = os.stat(entry)
-                digest.update(f"{entry}:{st.st_size}:{st.st_mtime_ns}".encode())
-            except OSError:
-                digest.update(f"{entry}:missing".encode())
-    return digest.hexdigest()[:16]
+        path = jvm.org.apache.hadoop.fs.Path(table_path(src_dir, name))
+        fs = path.getFileSystem(conf)
+        entries.append(fs.makeQualified(path).toString())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                file = files.next()
+                entries.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join([str(STORED_FORMAT), *sorted(entries)]).encode()).hexdigest()[:16]
