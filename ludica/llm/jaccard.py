@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ludica.llm.components import components, stored
 from ludica.llm.shared_keys import bucket_count, joined_keys, shared_keys
+from ludica.llm.suffixes import ranges
 from ludica.llm.texts import mix, ngrams, slices, string_buffers, words
 
 #: Words in a shingle, and the least similarity in hundredths.
@@ -51,12 +52,6 @@ def _needed(n: np.ndarray | int, m: np.ndarray | int) -> np.ndarray:
     return -(-THRESHOLD * (n + m) // (100 + THRESHOLD))
 
 
-def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """start[0], start[0] + 1, ... of each range, one after another."""
-    ends = np.cumsum(length)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
-
-
 class PrefixTree:
     """Sorted sets of ranked shingles, with equal beginnings on one path.
 
@@ -116,15 +111,15 @@ class PrefixTree:
         while len(node):
             count = self.first_child[node + 1] - self.first_child[node]
             overlap = np.repeat(overlap, count)
-            node = self.children[_ranges(self.first_child[node], count)]
+            node = self.children[ranges(self.first_child[node], count)]
             live = (self.high[node] > place + 1) & (marked[self.high[node]] > marked[self.low[node]])
             node, overlap = node[live], overlap[live]
             if not len(node):
                 break
             length = self.end[node] - self.begin[node]
-            overlap = overlap + np.add.reduceat(present[self.labels[_ranges(self.begin[node], length)]], np.cumsum(length) - length, dtype=np.int64)
+            overlap = overlap + np.add.reduceat(present[self.labels[ranges(self.begin[node], length)]], np.cumsum(length) - length, dtype=np.int64)
             ends = np.flatnonzero(self.ending[node])
-            sets = _ranges(self.low[node[ends]], self.ending[node[ends]])
+            sets = ranges(self.low[node[ends]], self.ending[node[ends]])
             linked = np.repeat(overlap[ends], self.ending[node[ends]]) >= _needed(size, self.sizes[sets])
             found.append(sets[linked & other[sets] & (sets > place)])
             # what is left of either set bounds the overlap below

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from ludica.llm.components import stored
+from ludica.llm.suffixes import ranges
 
 SPACE = "▁"
 #: Stands for that mark where a text itself has it; a lone surrogate is in no text.
 LITERAL = "\udfff"
 #: Characters from which a text is giant, and characters in its chunks.
 GIANT, CHUNK = 100_000, 20_000
+#: Texts handled at once.
+BATCH = 500
 #: Words whose encoding a task remembers.
 REMEMBERED = 100_000
 #: Scores that mean never, and the longest word whose sums stay exact in single precision.
@@ -104,16 +108,42 @@ class Pieces:
             end = int(back[end])
         return ids[::-1]
 
-    def encode(self, text: str, seen: dict[str, list[int]]) -> list[int]:
-        """Piece ids of a text, word by word; ``seen`` keeps the words met so far."""
-        out: list[int] = []
-        for word in _SEGMENT.findall(f" {text}") if text else ():
-            if (ids := seen.get(word)) is None:
-                if len(seen) >= REMEMBERED:
-                    seen.clear()
-                ids = seen[word] = self.trace(shown := marked(word), 0, len(shown)) if word == " " or SPACE in word or len(word) > LONG_WORD else self.processor.encode(word[1:])
-            out += ids
-        return out
+    def word(self, word: str) -> list[int]:
+        """Piece ids of a word with the spaces before it."""
+        if word == " " or SPACE in word or len(word) > LONG_WORD:
+            return self.trace(marked(word), 0, len(word))
+        return self.processor.encode(word[1:])
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the words met so far."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """Piece ids of each text; null for null."""
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        found, ends = array("q"), [0]
+        for text in texts:
+            words = _SEGMENT.findall(f" {text}") if text else []
+            for word in set(words).difference(self.number):
+                self.number[word] = len(self.number)
+                self.ids.extend(self.pieces.word(word))
+                self.ends.append(len(self.ids))
+            found.extend(map(self.number.__getitem__, words))
+            ends.append(len(found))
+        word, bounds = np.array(found, np.int64), np.array(self.ends)
+        size = bounds[word + 1] - bounds[word]
+        ids = np.array(self.ids, np.int32)[ranges(bounds[word], size)]
+        offsets = np.concatenate(([0], np.cumsum(size)))[ends]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()), mask=pa.array([t is None for t in texts]))
 
 
 def marked(text: str) -> str:
@@ -149,15 +179,17 @@ def encode_texts(docs: DataFrame, model: bytes, giant: int = GIANT, chunk: int =
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = Pieces(model)
             for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    yield pa.RecordBatch.from_arrays(step(own, batch.slice(start, 500)), names)
+                for start in range(0, batch.num_rows, BATCH):
+                    yield pa.RecordBatch.from_arrays(step(own, batch.slice(start, BATCH)), names)
 
         return run
 
-    seen: dict[str, list[int]] = {}
-
-    def whole(own: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
-        return [batch.column("doc_id"), pa.array([None if t is None else own.encode(t, seen) for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))]
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(Pieces(model))
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                part = batch.slice(start, BATCH)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), encoder.encode(part.column("text").to_pylist())], ["doc_id", "pieces"])
 
     def matrix(own: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
         found = [own.transfer(marked(t), n).tobytes() for t, n in zip(batch.column("part").to_pylist(), batch.column("length").to_pylist(), strict=True)]
@@ -177,7 +209,7 @@ def encode_texts(docs: DataFrame, model: bytes, giant: int = GIANT, chunk: int =
     longest = Pieces(model).longest
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = F.char_length("text")
-    short = docs.where(size.isNull() | (size < giant)).mapInArrow(mapped(whole, ["doc_id", "pieces"]), "doc_id long, pieces array<int>")
+    short = docs.where(size.isNull() | (size < giant)).mapInArrow(whole, "doc_id long, pieces array<int>")
     long = docs.where(size >= giant).select("doc_id", F.concat(F.lit(" "), "text").alias("text"), F.uuid().alias("row"))
     count = F.greatest(F.lit(1), F.floor(F.char_length("text") / chunk))
     long = long.withColumn("count", count).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)))
@@ -196,9 +228,20 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+        written = [bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
+        data, ends = np.frombuffer(b"".join(written), np.uint8), np.cumsum([0, *map(len, written)])
         for batch in batches:
-            yield pa.array([None if ids is None else processor.decode(ids) for ids in batch.to_pylist()], pa.string())
+            out: list[pa.Array] = []
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                ids, at = part.flatten().to_numpy(), np.concatenate(([0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())))
+                size = ends[ids + 1] - ends[ids]
+                text, bounds = data[ranges(ends[ids], size)].tobytes(), np.concatenate(([0], np.cumsum(size)))[at].tolist()
+                # the space before the first word isn't part of the text
+                texts = [text[a + 1 : b] for a, b in zip(bounds, bounds[1:], strict=False)]
+                out.append(pa.array(texts, pa.binary(), mask=part.is_null().to_numpy(zero_copy_only=False)).cast(pa.string()))
+            yield pa.concat_arrays(out) if out else pa.array([], pa.string())
 
     return encoded.withColumn("text", decode("pieces"))
 
