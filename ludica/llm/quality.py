@@ -82,10 +82,13 @@ class Network:
 def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 512, width: int = 24, rate: float = 0.003, decay: float = 1e-4) -> Network:
     """Adam on the non-negative risk; a prior of zero separates positives from unlabelled text instead."""
     rng = np.random.default_rng(0)
-    both = np.concatenate([positive, unlabelled])
-    spread = both.std(0)
-    net = Network(both.mean(0), np.where(spread > 1e-6, 1 / np.maximum(spread, 1e-6), 0).astype(np.float32), np.zeros(0), np.zeros(0))
-    net.hidden = rng.normal(0, 1 / math.sqrt(both.shape[1]), (both.shape[1] + 1, width)).astype(np.float32)
+    # moments by part, without a copy of all rows
+    rows = len(positive) + len(unlabelled)
+    mean = sum(part.sum(0, dtype=float) for part in (positive, unlabelled)) / rows
+    square = sum(np.einsum("ij,ij->j", part, part, dtype=float) for part in (positive, unlabelled)) / rows
+    spread = np.sqrt(np.maximum(square - mean**2, 0))
+    net = Network(mean.astype(np.float32), np.where(spread > 1e-6, 1 / np.maximum(spread, 1e-6), 0).astype(np.float32), np.zeros(0), np.zeros(0))
+    net.hidden = rng.normal(0, 1 / math.sqrt(positive.shape[1]), (positive.shape[1] + 1, width)).astype(np.float32)
     net.output = np.zeros(width + 1, np.float32)
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (net.hidden, net.output)]
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
@@ -159,6 +162,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, web: Column | None = None)
     found = rows.select(F.coalesce("trusted", F.lit(False)).alias("trusted"), "web", "text").where("trusted or web").mapInArrow(_feature_rows, "trusted boolean, web boolean, features binary").toArrow()
     matrix = np.frombuffer(string_buffers(found.column("features"))[1], np.float32).reshape(found.num_rows, -1) if found.num_rows else np.zeros((0, 1), np.float32)
     positive, unlabelled = (matrix[found.column(c).to_numpy().astype(bool)] for c in ("trusted", "web"))
+    del found, matrix  # the parts are copies
     if not len(positive) or not len(unlabelled):
         return None
     prior = estimate_prior(positive, unlabelled) if min(len(positive), len(unlabelled)) >= 20 else 0.5
