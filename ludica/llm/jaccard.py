@@ -29,7 +29,7 @@ KEYS_PER_TILE = 1_500_000
 #: Shingles in more than this share of the sets left to join are common. There are at most a thousand times as
 #: many as a set has shingles on average, so all executors can hold them.
 COMMON = 0.001
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def shingle_keys(offsets: np.ndarray, data: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from ludica.llm.texts import binary_array, slices, string_buffers
 #: Keys that one bucket holds on average, which bounds a task's memory.
 KEYS_PER_BUCKET = 1_500_000
 #: Text bytes packed at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 Extract = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
