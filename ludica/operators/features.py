@@ -58,7 +58,7 @@ def feature_table(catalog: DataFrame, features: Sequence[str] = FEATURE_COLUMNS)
     return derived.select("rawg_id", *cols, F.col("user_rating").cast("double"), F.col("is_high_rating").cast("int"))
 
 
-def _unit_hash(key: str, seed: int) -> F.Column:
+def unit_hash(key: str, seed: int) -> F.Column:
     """A uniform number in [0, 1) from the key and the seed, the same on every run and partitioning."""
     h = F.xxhash64(F.lit(seed), F.col(key))
     return F.pmod(h, F.lit(1 << 40)).cast("double") / F.lit(float(1 << 40))
@@ -66,7 +66,7 @@ def _unit_hash(key: str, seed: int) -> F.Column:
 
 def random_split(df: DataFrame, key: str = "rawg_id", test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """``split`` = ``test`` when the key's seeded hash falls below the test share."""
-    return df.withColumn("split", F.when(_unit_hash(key, seed) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn("split", F.when(unit_hash(key, seed) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
 
 
 def stratified_split(df: DataFrame, label: str, key: str = "rawg_id", test_share: float = 0.25, seed: int = DEFAULT_SEED) -> DataFrame:

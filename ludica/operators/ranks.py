@@ -94,6 +94,26 @@ def surrogate_ids(df: DataFrame, key_col: str, id_col: str, n_buckets: int = DEF
     return numbered.withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_bucket", "_rn", "_offset")
 
 
+def with_ranges(df: DataFrame, order: Sequence[Column], part_col: str = "range_no") -> DataFrame:
+    """Deal rows into value ranges of ``order``; a range with a smaller number holds smaller rows.
+
+    Write the result before numbering it, so that every later read sees the same ranges.
+    """
+    return df.repartitionByRange(*order).withColumn(part_col, F.spark_partition_id())
+
+
+def sequence_numbers(ranged: DataFrame, order: Sequence[Column], out_col: str, part_col: str = "range_no") -> DataFrame:
+    """Adds ``out_col`` = 1..n in ``order`` over the stored rows of ``with_ranges``.
+
+    Each range is numbered by itself and adds the size of the ranges before it.
+    """
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(part_col).orderBy(*order)))
+    sizes = ranged.groupBy(part_col).agg(F.count("*").alias("_size"))
+    running = Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select(part_col, (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
+    return local.join(offsets, part_col).withColumn(out_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_rn", "_offset", part_col)
+
+
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``out_col`` = the largest ``value_col`` over rows with a smaller ``order_col`` (null for the first).
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludica.operators import cleaning, flags, listing
 from ludica.operators.merge import CATALOG_COLUMNS, merge_catalog
-from ludica.plans.store import stored_table
+from ludica.plans.store import stored_table, write_table
 from ludica.sources import details as det
 from ludica.sources import list_pages as lp
 from ludica.sources import list_snapshot as ls
+from ludica.sources.csv_io import read_csv_lines, read_details_csv
 from ludica.sources.tables import fingerprint
 
 
@@ -85,3 +87,12 @@ def full_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
 def catalog(spark: SparkSession, src_dir: str) -> DataFrame:
     """The fifteen catalog columns."""
     return full_catalog(spark, src_dir).select(*CATALOG_COLUMNS)
+
+
+def catalog_from_csv(spark: SparkSession, list_path: str, details_path: str, pages: DataFrame, path: str) -> DataFrame:
+    """Build the catalog from saved CSV files of both feeds and later list pages; writes it to ``path``, lists as text."""
+    lines = read_csv_lines(spark, list_path, T.StructType([f for f in ls.SNAPSHOT_SCHEMA if f.name != "row_no"]))
+    listed, _ = listing.append_new_games(ls.snapshot_raw_records(lines), lp.page_raw_records(pages))
+    merged = merge_catalog(type_listed(listed), read_details_csv(spark, details_path)).select(*CATALOG_COLUMNS)
+    write_table(merged.select(*[F.array_join(f.name, ", ").alias(f.name) if isinstance(f.dataType, T.ArrayType) else f.name for f in merged.schema]), path)
+    return spark.read.parquet(path)

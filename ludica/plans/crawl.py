@@ -1,11 +1,15 @@
-"""Crawl storage over a feed folder: the detail log stored as one partition per checkpoint batch."""
+"""Crawl storage, history and planning over a feed folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludica.operators import crawl_history as history
+from ludica.operators import listing
+from ludica.operators.ranks import sequence_numbers, with_ranges
 from ludica.plans import catalog as cat
+from ludica.plans.store import stored_table, write_table
 from ludica.session import work_path
 from ludica.sources import checkpoint as ck
 from ludica.sources import details as det
@@ -30,3 +34,42 @@ def checkpoint_batches(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per stored batch after all batches and a replay are written: fetch counts and id range."""
     path = store_detail_batches(spark, src_dir)
     return ck.batch_summary(spark.read.parquet(path))
+
+
+def _fetch_outcomes(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_table(spark, cat.input_key(src_dir), "fetch_outcomes", lambda: det.fetch_outcomes(det.read_detail_fetches(spark, src_dir)))
+
+
+def crawl_retry_report(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per requested game, how many requests failed before the first success and how long that took."""
+    return history.retry_report(_fetch_outcomes(spark, src_dir))
+
+
+def catalog_changes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per refresh of a game's details, which fields changed since the refresh before."""
+    return history.refresh_changes(det.refreshes(det.read_detail_fetches(spark, src_dir)))
+
+
+def crawl_budget_plan(spark: SparkSession, src_dir: str, budget: int = 18_799, batch: int = 100) -> DataFrame:
+    """Spread the pending detail requests, in list order, over runs of ``budget`` requests saved every ``batch``.
+
+    Writes the plan. Every pending game has its request; the first run is what a crawl asks
+    for that stops at its budget.
+    """
+    key = cat.input_key(src_dir)
+    order = [F.col(c) for c in ("from_pages", "row_no", "fetched_at", "page_no", "position", "rawg_id")]
+
+    def ranged() -> DataFrame:
+        todo = listing.pending_details(cat.listed_games(spark, src_dir), cat.details_table(spark, src_dir))
+        return with_ranges(todo.withColumn("from_pages", F.col("source") != "snapshot").select(*order), order)
+
+    numbered = sequence_numbers(stored_table(spark, key, "pending_ranges", ranged), order, "request_no")
+    before = F.col("request_no") - 1
+    plan = numbered.select(
+        "rawg_id", "request_no",
+        (F.floor(before / budget) + 1).alias("run_no"),
+        (F.floor(before % budget / batch) + 1).alias("batch_no"),
+    )
+    path = work_path(spark, "tables", key, f"crawl_plan_{budget}_{batch}")
+    write_table(plan, path)
+    return spark.read.parquet(path)

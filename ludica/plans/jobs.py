@@ -514,17 +514,22 @@ def register_warehouse(spark: SparkSession, src_dir: str, database: str = "games
 _STUDIO_LISTS = {"developer": "developers", "publisher": "publishers"}
 
 
+def studio_dimension(spark: SparkSession, src_dir: str, role: str) -> DataFrame:
+    """Stored studios of one role, ``developer`` or ``publisher``, numbered like genres."""
+    build = lambda: warehouse.dimension(cat.catalog(spark, src_dir), _STUDIO_LISTS[role], "studio_id", "studio_name")
+    return stored_table(spark, cat.input_key(src_dir), f"wh_{role}s", build)
+
+
 def studio_game_counts(spark: SparkSession, src_dir: str) -> DataFrame:
     """Games per developer and per publisher, through studio dimensions and bridges.
 
     Studio labels are numbered and linked like genres (case- and accent-insensitive,
     every list item), then distinct games are counted per label, largest first.
     """
-    key = cat.input_key(src_dir)
     games = _wh_table(spark, src_dir, "games")
     parts = []
     for role, list_col in _STUDIO_LISTS.items():
-        dim = stored_table(spark, key, f"wh_{role}s", lambda lc=list_col: warehouse.dimension(cat.catalog(spark, src_dir), lc, "studio_id", "studio_name"))
+        dim = studio_dimension(spark, src_dir, role)
         link = warehouse.bridge(cat.catalog(spark, src_dir), games, dim, list_col, "studio_id", "studio_name")
         counts = link.groupBy("studio_name").agg(F.count_distinct("game_id").alias("nb_games"))
         parts.append(counts.select(F.lit(role).alias("role"), "studio_name", "nb_games"))

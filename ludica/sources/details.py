@@ -93,11 +93,9 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
     return distinct_fetches(small)
 
 
-def flatten_details(fetches: DataFrame) -> DataFrame:
-    """Fourteen detail columns per payload id, from its usable fetch with the smallest fetch_id."""
-    parsed = parse_fetches(fetches).filter(F.col("ok"))
-    keep = F.struct(
-        F.col("fetch_id"),
+def _payload_fields() -> list[Column]:
+    """Scalars and raw element lists of the parsed payload ``p``."""
+    return [
         F.col("p.name").alias("name"),
         F.col("p.released").alias("released"),
         F.col("p.metacritic").alias("metacritic_score"),
@@ -107,25 +105,41 @@ def flatten_details(fetches: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(f"p.{f}"), F.array().cast("array<string>")).alias(f) for f in _LIST_FIELDS],
         F.col("p.suggestions_count").alias("suggestions_count"),
         F.col("p.esrb_rating").alias("esrb_text"),
-    )
-    first = parsed.groupBy(F.col("p.id").alias("rawg_id")).agg(F.min_by(keep, F.col("fetch_id")).alias("d"))
-    d = first.select("rawg_id", "d.*")
-    return d.select(
-        "rawg_id",
-        "name",
-        "released",
-        "metacritic_score",
-        "user_rating",
-        "ratings_count",
-        "playtime_avg_hours",
+    ]
+
+
+def _detail_columns() -> list[Column]:
+    """The thirteen detail columns beside the game id, typed from ``_payload_fields``."""
+    return [
+        F.col("name"),
+        F.col("released"),
+        F.col("metacritic_score"),
+        F.col("user_rating"),
+        F.col("ratings_count"),
+        F.col("playtime_avg_hours"),
         pl.element_names(records("genres")).alias("genres"),
         pl.element_names(records("platforms"), ("platform", "name")).alias("platforms"),
         pl.element_names(records("developers")).alias("developers"),
         pl.element_names(records("publishers")).alias("publishers"),
         pl.element_names(records("tags")).alias("tags"),
-        "suggestions_count",
+        F.col("suggestions_count"),
         F.from_json(pl.record_text(F.col("esrb_text"), lenient=False), "struct<name:string>").getField("name").alias("esrb_rating"),
-    )
+    ]
+
+
+def flatten_details(fetches: DataFrame) -> DataFrame:
+    """Fourteen detail columns per payload id, from its usable fetch with the smallest fetch_id."""
+    parsed = parse_fetches(fetches).filter(F.col("ok"))
+    keep = F.struct(F.col("fetch_id"), *_payload_fields())
+    first = parsed.groupBy(F.col("p.id").alias("rawg_id")).agg(F.min_by(keep, F.col("fetch_id")).alias("d"))
+    return first.select("rawg_id", "d.*").select("rawg_id", *_detail_columns())
+
+
+def refreshes(fetches: DataFrame) -> DataFrame:
+    """Every usable fetch with its payload id, detail columns and update time; copies are kept."""
+    parsed = parse_fetches(fetches).filter(F.col("ok"))
+    raw = parsed.select("fetch_id", "fetched_at", F.col("p.id").alias("rawg_id"), F.col("p.updated").alias("updated"), *_payload_fields())
+    return raw.select("rawg_id", "fetch_id", "fetched_at", "updated", *_detail_columns())
 
 
 def detail_fetch_outcomes(fetches: DataFrame) -> DataFrame:
