@@ -1,10 +1,11 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
-Both models are word bigram models over one vocabulary. A document's score is the mean over
+Both models are word bigram models over all words. A document's score is the mean over
 its words of the target model's loss less the background model's: the lower, the more it
-reads like the target. Bigram counts cover all texts and are never gathered in one place:
-documents send their bigrams to buckets, and a bucket returns each document's share of loss.
-A document's own bigrams don't count for it there, so texts of the target have no advantage.
+reads like the target. Only the most frequent words are known everywhere. Every other word
+has a bucket, which gets its occurrences with the words beside them, counts them, and returns
+each document's share of loss. A document's own words and bigrams don't count for it there,
+so texts of the target have no advantage.
 """
 
 from __future__ import annotations
@@ -21,16 +22,15 @@ from ludica.llm.components import stored
 from ludica.llm.shared_keys import bucket_count
 from ludica.llm.texts import Words, mix, slices, string_buffers, words
 
-#: A word is in the vocabulary if it occurs twice, and once in this many bytes of text. As a word takes
-#: two bytes with its space, there are half as many words at most; all others are one unknown word.
-BYTES_PER_WORD = 2_000_000
-#: Most words whose pairs are counted and scored in place: pairs of these can be too frequent for one bucket.
+#: Most words that are counted and scored in place: these, and pairs of them, can be too frequent for one bucket.
 HEAD = 1000
+#: In place of a frequent word's number: any other word, and no word.
+OTHER, NONE = HEAD, HEAD + 1
 #: Weight of the word frequencies against the bigram counts, in words.
 SMOOTHING = 30.0
 SLICE_BYTES = 4 << 20
-#: Whose bigrams: of a document to score, of the target, or of a document without an id.
-SCORED, TARGET, UNNAMED = range(3)
+#: Whose words: of the target, of a document with an id, or both.
+TARGET, NAMED = 1, 2
 _PACKED = "bucket long, ids binary, keys binary, counts binary"
 
 
@@ -67,8 +67,26 @@ def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> list[tuple[Any, ...]]:
     return [(int(bucket[a]), *(c[a:b].tobytes() for c in columns)) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def _vocabulary(texts: DataFrame, buckets: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words seen ``least`` times, sorted; their background and target counts; and the totals."""
+def _others(key: np.ndarray, ids: np.ndarray, whose: np.ndarray) -> np.ndarray:
+    """How often each row's key occurs outside of its own document: background and target counts."""
+
+    def totals(key: np.ndarray, once: np.ndarray) -> np.ndarray:
+        order = np.argsort(key)
+        key = key[order]
+        at = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        out = np.empty(len(key), np.int64)
+        out[order] = np.repeat(np.add.reduceat(once[order], at), np.diff(np.append(at, len(key))))
+        return out
+
+    if not len(key):
+        return np.zeros((0, 2), np.int64)
+    once = np.where(whose & TARGET, 1 << 32, 1)  # both counts in one number
+    both = totals(key, once) - totals(mix(key + mix(ids.astype(np.uint64))), np.where(whose & NAMED, once, 0))
+    return np.column_stack([both & 0xFFFFFFFF, both >> 32])
+
+
+def _frequent_words(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Hashes of the ``HEAD`` most frequent words, sorted; their background and target counts; the totals of all words; and the number of distinct words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, target, found in _texts(batches):
@@ -78,14 +96,19 @@ def _vocabulary(texts: DataFrame, buckets: int, least: int) -> tuple[np.ndarray,
             yield _rows([(b, b"", k, c) for b, k, c in _dealt(bucket[order], key[order], sums[order])])
 
     def settle(table: pa.Table) -> pa.Table:
+        """The most frequent words of a bucket, and a row without a key for the rest."""
         key, sums = _sums(_column(table, "keys", np.uint64), _column(table, "counts", np.int64).reshape(-1, 2))
-        keep = sums.sum(1) >= least
-        return pa.table({"keys": [key[keep].tobytes()], "counts": [sums[keep].tobytes()], "all": [sums.sum(0).tobytes()]})
-
-    found = texts.mapInArrow(count, _PACKED).groupBy("bucket").applyInArrow(settle, "keys binary, counts binary, all binary").toArrow()
-    key, counts = _column(found, "keys", np.uint64), _column(found, "counts", np.int64).reshape(-1, 2)
+        key = key.view(np.int64)
+        top = np.lexsort((key, -sums.sum(1)))[:HEAD]
+        counts = np.concatenate([sums[top], [sums.sum(0) - sums[top].sum(0)]])
+        return pa.table({"key": pa.array([*key[top].tolist(), None], pa.int64()), "background": counts[:, 0], "target": counts[:, 1], "words": np.append(np.ones(len(top), np.int64), len(key) - len(top))})
+
+    found = stored(texts.mapInArrow(count, _PACKED).groupBy("bucket").applyInArrow(settle, "key long, background long, target long, words long"), "words")
+    background, target, distinct = (n or 0 for n in found.agg(F.sum("background"), F.sum("target"), F.sum("words")).first())
+    top = found.where("key is not null").orderBy(F.desc(F.col("background") + F.col("target")), "key").limit(HEAD).toArrow()
+    key = top.column("key").to_numpy().view(np.uint64)
     order = np.argsort(key)
-    return key[order], counts[order], _column(found, "all", np.int64).reshape(-1, 2).sum(0)
+    return key[order], np.column_stack([top.column("background").to_numpy(), top.column("target").to_numpy()])[order], np.array([background, target]), distinct
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -98,31 +121,25 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("target"))
     texts = docs.unionByName(target.select(F.col("doc_id").cast("long"), "text", F.lit(True).alias("target")))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts, 8)
-    known, seen, total = _vocabulary(texts, buckets, max(2, -(-size // BYTES_PER_WORD)))
-    # word 0 is the unknown one; the most frequent words come next, so that head words have small numbers
-    frequent = np.argsort(-seen.sum(1), kind="stable")
-    number = np.empty(len(known), np.int64)
-    number[frequent] = np.arange(1, len(known) + 1)
-    seen = np.concatenate([total[None] - seen.sum(0), seen[frequent]]).astype(float)
-    share = (seen + 0.5) / (total + 0.5 * len(seen))
-    spark, n = docs.sparkSession, len(seen)
-    lexicon = spark.sparkContext.broadcast((known, number, seen, share))
+    known, seen, total, distinct = _frequent_words(texts, buckets)
+    seen = np.concatenate([seen, np.zeros((HEAD - len(known), 2), np.int64)])
+    # a word that occurs nowhere else has the same share in both models, so it tells nothing
+    unseen = 0.5 / max(1, total.sum())
+
+    def word_loss(pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Loss of words seen so often, after a word that they were seen after ``pairs`` times; ``before_loss`` of that word comes on top."""
+        chance = pairs + SMOOTHING * (seen / np.maximum(total, 1) + unseen) / (1 + distinct * unseen)
+        return np.log(chance[..., 0] / chance[..., 1])
+
+    def before_loss(seen: np.ndarray) -> np.ndarray:
+        return np.log((seen[..., 1] + SMOOTHING) / (seen[..., 0] + SMOOTHING))
 
     def numbered(found: Words) -> np.ndarray:
-        known, number, *_ = lexicon.value
         if not len(known):
-            return np.zeros(len(found.key), np.int64)
+            return np.full(len(found.key), OTHER)
         at = np.minimum(np.searchsorted(known, found.key), len(known) - 1)
-        return np.where(known[at] == found.key, number[at], 0)
-
-    def loss(key: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Target loss less background loss of bigrams with the given (background, target) counts."""
-        _, _, seen, share = lexicon.value
-        before, word = key // n, key % n
-        chance = (pairs + SMOOTHING * share[word]) / (seen[before] + SMOOTHING)
-        return np.log(chance[:, 0]) - np.log(chance[:, 1])
+        return np.where(known[at] == found.key, at, OTHER)
 
     def head_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, target, found in _texts(batches):
@@ -135,29 +152,30 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     counted = texts.mapInArrow(head_pairs, "key long, background long, target long").groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
     head = np.zeros((HEAD * HEAD, 2))  # at most HEAD ** 2 rows reach the driver
     head[counted.column("key").to_numpy()] = np.column_stack([counted.column("background").to_numpy(), counted.column("target").to_numpy()])
-    square = np.arange(HEAD * HEAD)
-    inside = (square // HEAD < n) & (square % HEAD < n)
-    head_loss = np.zeros(HEAD * HEAD, np.float32)
-    head_loss[inside] = loss((square // HEAD * n + square % HEAD)[inside], head[inside])
-    heads = spark.sparkContext.broadcast(head_loss)
+    # loss by the numbers of the word before and the word, as far as it is known without the buckets
+    in_place = np.zeros((HEAD + 2, HEAD + 1), np.float32)
+    in_place[:HEAD] = before_loss(seen)[:, None]
+    in_place[:HEAD, :HEAD] += word_loss(head.reshape(HEAD, HEAD, 2), seen)
+    in_place[NONE, :HEAD] = word_loss(np.zeros(2), seen)
+    heads = docs.sparkSession.sparkContext.broadcast(in_place)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, named, target, found in _texts(batches):
-            word, share = numbered(found), lexicon.value[3]
-            follows = np.concatenate(([False], found.doc[1:] == found.doc[:-1])) if len(word) else np.zeros(0, bool)
-            before = np.concatenate(([0], word[:-1])) if len(word) else word
-            own = np.where(follows, 0.0, np.log(share[word, 0]) - np.log(share[word, 1]))
-            short = follows & (word < HEAD) & (before < HEAD)
-            own[short] = heads.value[before[short] * HEAD + word[short]]
+            word = numbered(found)
+            edge = np.ones(len(word) + 1, bool)  # whether a document begins at a word
+            edge[1:-1] = found.doc[1:] != found.doc[:-1]
+            own = heads.value[np.where(edge[:-1], NONE, np.roll(word, 1)), word]
             scored = np.flatnonzero(~target & named)
             sums = np.column_stack([np.bincount(found.doc, own, len(ids)), np.bincount(found.doc, minlength=len(ids))])[scored]
             rows = [(buckets + int(ids[scored[0]]) % buckets, ids[scored].tobytes(), b"", sums.tobytes())] if len(scored) else []
-            rest = follows & ~short
-            key, doc = before[rest] * n + word[rest], found.doc[rest]
-            bucket = (mix(key.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket * len(ids) + doc, kind="stable")
-            kind = np.where(target, TARGET, np.where(named, SCORED, UNNAMED)).astype(np.uint8)
-            yield _rows(rows + _dealt(bucket[order], ids[doc[order]], key[order], kind[doc[order]]))
+            rest = np.flatnonzero(word == OTHER)
+            bucket = (found.key[rest] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rest, bucket = rest[order], bucket[order]
+            # a word and the one before it (0 for none); the number of the one after it, and whose they are
+            keys = np.column_stack([found.key[rest], np.where(edge[rest], np.uint64(0), found.key[rest - 1])])
+            after, whose = np.where(edge[rest + 1], NONE, np.roll(word, -1)[rest]), (TARGET * target + NAMED * named)[found.doc[rest]]
+            yield _rows(rows + _dealt(bucket, ids[found.doc[rest]], keys, (after * 4 + whose).astype(np.uint16)))
 
     groups = max(1, buckets // 2)
 
@@ -166,15 +184,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
         if which[0].as_py() >= buckets:
             sums = _column(table, "counts", float).reshape(-1, 2)
         else:
-            key, kind = _column(table, "keys", np.int64), _column(table, "counts", np.uint8)
-            each = np.column_stack([kind != TARGET, kind == TARGET]).astype(np.int64)
-            distinct, pairs = _sums(key, each)
-            mine = mix(key.astype(np.uint64) + mix(ids.astype(np.uint64)))
-            held, own = _sums(mine[kind != UNNAMED], each[kind != UNNAMED])
-            scored = kind == SCORED
-            ids, key = ids[scored], key[scored]
-            others = pairs[np.searchsorted(distinct, key)] - own[np.searchsorted(held, mine[scored])]
-            sums = np.column_stack([loss(key, others), np.zeros(len(ids))])
+            word, before = _column(table, "keys", np.uint64).reshape(-1, 2).T.copy()
+            after, whose = np.divmod(_column(table, "counts", np.uint16), 4)
+            seen_here = _others(word, ids, whose)
+            pairs = _others(mix(word + mix(before)), ids, whose)
+            pairs[before == 0] = 0
+            loss = word_loss(pairs, seen_here) + np.where(after == NONE, 0, before_loss(seen_here))
+            next_known = np.flatnonzero(after < HEAD)
+            after = after[next_known]
+            loss[next_known] += word_loss(_others(mix(word[next_known] + mix(after.astype(np.uint64))), ids[next_known], whose[next_known]), seen[after])
+            scored = whose == NAMED
+            ids, sums = ids[scored], np.column_stack([loss[scored], np.zeros(scored.sum())])
             ids, sums = _sums(ids, sums)
         group = ids % groups
         order = np.argsort(group, kind="stable")
