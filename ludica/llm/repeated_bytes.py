@@ -56,12 +56,13 @@ def stretches(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
     new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
     start = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
-    # short strings that are the anchor of some string; if two neighbours among them are equal and close, strings hold both
+    # short strings that are the anchor of some string; if two neighbours among them are equal and close, a run holds both:
+    # in each of some strings, or at a distance of WIDTH in two strings that follow each other
     padded = np.concatenate([np.zeros(WIDTH - 1, np.uint64), least, np.zeros(WIDTH - 1, np.uint64)])
     chosen = np.flatnonzero(_sliding(padded, np.maximum) == gram)
-    twice = np.flatnonzero((gram[chosen[1:]] == gram[chosen[:-1]]) & (np.diff(chosen) < WIDTH))
+    twice = np.flatnonzero((gram[chosen[1:]] == gram[chosen[:-1]]) & (np.diff(chosen) <= WIDTH))
     both = np.zeros(n + 1, np.int64)
-    np.add.at(both, np.maximum(chosen[twice + 1] - WIDTH + 1, 0), 1)
+    np.add.at(both, np.maximum(np.minimum(chosen[twice + 1] - WIDTH + 1, chosen[twice]), 0), 1)
     np.add.at(both, np.minimum(chosen[twice] + 1, n), -1)
     both = np.concatenate(([0], np.cumsum(np.cumsum(both)[:-1] > 0)))
     return row[start], start, ends, least[start], both[ends + 1] > both[start]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -46,6 +47,13 @@ def test_phrases_match_brute_force(docs, texts):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in without_repeated_phrases(docs).collect()) == expected
 
 
+def test_repeated_lines_of_any_length_are_removed(spark):
+    rng = random.Random(5)
+    lines = {n: "".join(rng.choices("abcdefgh", k=n - 1)) + "\n" for n in range(70, 85)}
+    docs = spark.createDataFrame([(n, line * 6) for n, line in lines.items()], "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept).decode() for r in without_repeated_bytes(docs).collect()} == lines
+
+
 def test_bytes_match_brute_force(docs, texts):
     data = {i: (t or "").encode() for i, t in texts}
     first = first_places(data, 100)
