@@ -35,11 +35,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, shing
     are ignored. Returns ``doc_id``, ``item_id``, ``n_shingles`` (of the item), ``n_shared`` and
     ``containment``, one row for each pair with a containment of at least ``threshold``. Rows
     without an id, and null or blank texts, are in no pair; repeated rows count once. An item
-    with fewer words than a shingle is one shingle of all its words, which only an equally
-    short document can hold.
+    with fewer words than a shingle is one shingle of all its words, which is looked for among
+    the passages of as many words.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     item_words = items.where("item_id is not null").select("item_id", word_list("text").alias("w"))
+    # at most shingle - 1 rows reach the driver
+    lengths = [shingle, *sorted(r[0] for r in item_words.select(F.size("w").alias("n")).where(F.col("n").between(1, shingle - 1)).distinct().collect())]
+
+    def passages(value: str) -> Column:
+        return F.explode(F.concat(*(_shingles("w", n, value) for n in lengths)))
+
     item_shingles = item_words.select("item_id", F.explode(_shingles("w", shingle, "concat_ws(' ', {})")).alias("shingle")).distinct()
     sized = item_shingles.withColumn("n_shingles", F.count("*").over(Window.partitionBy("item_id")))
     sized = sized.withColumn("spare", F.floor((1 - threshold) * F.col("n_shingles") + 1e-9)).withColumn("size_class", F.floor(F.log2("n_shingles")))
@@ -49,11 +55,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, shing
     if sketch.count() <= BROADCAST_ROWS:
         sketch = F.broadcast(sketch)
 
-    hashed = docs.select("doc_id", word_list("text").alias("w")).select("doc_id", F.explode(_shingles("w", shingle, "xxhash64(array({}))")).alias("h"))
+    hashed = docs.select("doc_id", word_list("text").alias("w")).select("doc_id", passages("xxhash64(array({}))").alias("h"))
     candidates = hashed.join(sketch, "h").groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("matches"), F.first("needed").alias("needed")).where("matches >= needed").select("doc_id", "item_id")
 
     suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", word_list("text").alias("w"))
-    held = suspects.select("doc_id", F.explode(_shingles("w", shingle, "concat_ws(' ', {})")).alias("shingle")).distinct()
+    held = suspects.select("doc_id", passages("concat_ws(' ', {})").alias("shingle")).distinct()
     wanted = sized.select("item_id", "shingle", "n_shingles")
     if sized.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
