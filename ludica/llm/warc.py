@@ -48,8 +48,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None)
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), F.date_format(F.to_utc_timestamp(when, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("at"))
     rows = rows.withColumn("bytes", F.octet_length("html")).withColumn("digest", F.sha2("html", 256))
     repeated = rows.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("last")).where("original < last")
-    roles = rows.select("page_id", "bytes", "digest").where(F.col("bytes") >= LEAST_SHARED_BYTES).join(repeated, "digest").where("page_id > original").select("page_id", "original").distinct()
-    rows = rows.join(roles, "page_id", "left")
+    roles = rows.select("page_id", "bytes", "digest").where(F.col("bytes") >= LEAST_SHARED_BYTES).join(repeated, "digest").where("page_id > original").select("page_id", "digest", "original").distinct()
+    rows = rows.join(roles, ["page_id", "digest"], "left")
 
     def line(name: str, value: Column) -> Column:
         return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))).otherwise("")

@@ -27,6 +27,14 @@ def test_archives_give_back_every_page(spark):
     assert archive_pages(pages.limit(0), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/a").count() == 0
 
 
+def test_only_the_repeating_row_of_a_page_is_a_revisit(spark):
+    first, other = "<p>first</p>" * 20, "<p>other</p>" * 20
+    pages = spark.createDataFrame([(1, "http://a.example/", first), (2, "http://b.example/", first), (2, "http://b.example/", other)], "page_id long, url string, html string")
+    found = {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in archive_pages(pages, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
+    a, b = (hashlib.sha256(t.encode()).hexdigest() for t in (first, other))
+    assert found == {(1, a, "response", None), (2, a, "revisit", 1), (2, b, "response", None)}
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(5)
     for k in range(7):
