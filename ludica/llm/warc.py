@@ -150,8 +150,7 @@ def merge_runs(index: DataFrame) -> DataFrame:
     """Capture histories in global order of URL key, time and page, from the runs of all archives.
 
     Ranges of the whole key are dealt to tasks, so one host or URL can fill several of them.
-    Each task gets its part of every run, still sorted, and merges the parts. ``capture_no``
-    counts the captures of a URL key within a task's range from 1.
+    Each task gets its part of every run, still sorted, and merges the parts.
     """
     names = [field.split()[0] for field in INDEX.split(", ")]
 
