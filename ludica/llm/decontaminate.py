@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludica.llm.components import stored
+
 #: Sketches of at most this many rows (16 bytes each) are sent to every executor; more are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 #: Sketch hashes that a document must share beyond the fewest that rule out a miss.
@@ -58,6 +60,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, shing
     hashed = docs.select("doc_id", word_list("text").alias("w")).select("doc_id", passages("xxhash64(array({}))").alias("h"))
     candidates = hashed.join(sketch, "h").groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("matches"), F.first("needed").alias("needed")).where("matches >= needed").select("doc_id", "item_id")
 
+    candidates = stored(candidates, "leak-candidates")  # few, so that texts needn't be shuffled to find them
     suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", word_list("text").alias("w"))
     held = suspects.select("doc_id", passages("concat_ws(' ', {})").alias("shingle")).distinct()
     wanted = sized.select("item_id", "shingle", "n_shingles")

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludica.llm.components import components, stored
-from ludica.llm.shared_keys import bucket_count, joined_keys, shared_keys
+from ludica.llm.shared_keys import bucket_count, shared_keys
 from ludica.llm.suffixes import ranges
 from ludica.llm.texts import mix, ngrams, slices, string_buffers, words
 
@@ -29,6 +29,8 @@ KEYS_PER_TILE = 1_500_000
 #: Shingles in more than this share of the sets left to join are common. There are at most a thousand times as
 #: many as a set has shingles on average, so all executors can hold them.
 COMMON = 0.001
+#: Groups in which exact copies of a text are joined first.
+SALTS = 64
 SLICE_BYTES = 2 << 20
 
 
@@ -173,6 +175,21 @@ def _join_tiles(sets: DataFrame, part: str, tiles: str) -> DataFrame:
     return dealt.groupBy("block", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).applyInArrow(_tile_links, "a long, b long")
 
 
+def _merged_sizes(docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``sizes`` with the size of the merged set for ids that several rows have."""
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return sizes
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, key = shingle_keys(*string_buffers(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(key.view(np.int64))], ["doc_id", "key"])
+
+    merged = docs.join(repeated, "doc_id", "left_semi").mapInArrow(keys, "doc_id long, key long").distinct().groupBy("doc_id").agg(F.count("*").alias("merged"))
+    return sizes.join(merged, "doc_id", "left").select("doc_id", F.coalesce("merged", "n_shingles").alias("n_shingles"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -194,45 +211,35 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(np.bincount(row[new], minlength=b - a))], ["doc_id", "n_shingles"])
 
-    @F.arrow_udf("binary")
-    def merged(column: pa.Array) -> pa.Array:
-        return pa.array([joined_keys(blocks).tobytes() for blocks in column.to_pylist()], pa.binary())
-
     @F.arrow_udf("array<long>")
     def unpacked(keys: pa.Array) -> pa.Array:
         offsets, data = string_buffers(keys)
         return pa.ListArray.from_arrays(pa.array(offsets // 8, pa.int32()), pa.array(data.view(np.int64)))
 
-    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    sizes = stored(docs.mapInArrow(count, "doc_id long, n_shingles long"), "sizes")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    sizes = stored(_merged_sizes(docs, docs.mapInArrow(count, "doc_id long, n_shingles long")), "sizes")
     shared = shared_keys(docs, shingle_keys, bucket_count(docs, 6.5), earlier=False)
     # a linked document shares at least THRESHOLD % of its own shingles
-    held = shared.join(sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id").withColumn("n_shared", F.expr("aggregate(keys, 0L, (n, k) -> n + octet_length(k) div 8)"))
-    held = held.where(F.col("n_shared") * 100 >= F.col("n") * THRESHOLD).select("doc_id", "n", merged("keys").alias("keys")).where(F.octet_length("keys") / 8 * 100 >= F.col("n") * THRESHOLD)
-    held = stored(held, "sets")
-
-    # equal sets are joined once, as the smallest id among them
-    alike = held.select("doc_id", F.sha2("keys", 256).alias("set"), "n", (F.octet_length("keys") == 8 * F.col("n")).alias("whole")).where("whole")
-    first = alike.groupBy("set").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    copies = stored(alike.join(first, "set").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "copies")
+    held = shared.join(sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")
+    held = stored(held.where(F.octet_length("keys") / 8 * 100 >= F.col("n") * THRESHOLD).select("doc_id", "n", "keys"), "sets")
+
+    # equal sets are joined once, as the smallest id among them; thousands of copies are first joined in groups
+    alike = held.where(F.octet_length("keys") == 8 * F.col("n")).select("doc_id", F.unhex(F.md5("keys")).alias("set"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    grouped = alike.withColumn("b", F.min("doc_id").over(Window.partitionBy("set", "salt")))
+    firsts = grouped.where("doc_id = b").withColumn("b", F.min("doc_id").over(Window.partitionBy("set")))
+    copies = stored(grouped.unionByName(firsts).where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "copies")
     sets = held.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
 
-    # Linked documents have a shingle in common among the first n - ceil(0.75 n) + 1 in any order. Those that nobody
-    # shares come first and the most common ones last, so that a common passage doesn't bring unlike documents together.
-    count = max(2, math.ceil(COMMON * sets.count()))
-    hot = sets.select(F.explode(unpacked("keys")).alias("key")).groupBy("key").count().where(F.col("count") > count).select("key").toArrow()
-    common = spark.sparkContext.broadcast(np.sort(hot.column("key").to_numpy()))
-
-    @F.arrow_udf("array<long>")
-    def beginning(keys: pa.Array, n: pa.Array) -> pa.Array:
-        out = []
-        for blob, size in zip(keys.to_pylist(), n.to_pylist(), strict=True):
-            own = np.frombuffer(blob, np.int64)
-            own = own[np.argsort(np.isin(own, common.value), kind="stable")]
-            out.append(own[: len(own) + 1 + -THRESHOLD * size // 100])
-        return pa.array(out, pa.list_(pa.int64()))
-
-    begun = sets.select("doc_id", F.explode(beginning("keys", "n")).alias("key"))
+    # Linked documents have a shingle in common among the first n - ceil(0.75 n) + 1 in any order. The rarest come first,
+    # so that a passage that many documents have doesn't bring unlike ones together.
+    held_keys = sets.select("doc_id", "n", F.explode(unpacked("keys")).alias("key"))
+    often = stored(held_keys.groupBy("key").agg(F.count("*").alias("often")).where("often > 1"), "often")
+    limit = max(2, math.ceil(COMMON * sets.count()))
+    # few shingles are common, so these needn't meet their many documents in one task
+    ranked = held_keys.join(often.where(F.col("often") <= limit), "key").unionByName(held_keys.join(F.broadcast(often.where(F.col("often") > limit)), "key"))
+    ranked = ranked.groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "key"))).alias("keys"))
+    begins = F.greatest(F.size("keys") + 1 - F.ceil(F.col("n") * THRESHOLD / 100), F.lit(0)).cast("int")
+    begun = ranked.select("doc_id", F.explode(F.slice("keys", 1, begins)).alias("of")).select("doc_id", "of.key")
     meeting = begun.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     blocks = stored(components(begun.join(meeting, "key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("block")), "blocks")
     sets = sets.join(blocks, "doc_id")

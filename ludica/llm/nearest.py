@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,10 +32,11 @@ MOST_TRAINING_ROWS = 20_000
 PER_CELL, MOST_CENTROIDS = 6, 256
 #: Vectors packed into one row of the index, and queries packed into one probe.
 PACK = 2048
-#: Share of the distinct vectors that a query looks at. Vectors without any clusters need about
-#: this much for nine in ten true neighbours; clustered ones need far less. Small tables, whose
-#: cells are coarse, are looked at up to the second number.
+#: Share of the distinct vectors that a query looks at, and how many at least. Vectors without any
+#: clusters need about this much for nine in ten true neighbours; clustered ones need far less.
 LOOK_AT, LEAST_LOOK_AT = 0.4, 5000
+#: Queries whose cells one task walks, and candidates that a task gathers before it keeps the best of them.
+WALKS, GATHERED = 256, 400_000
 #: Parts that a group of equal vectors is dealt to before its smallest ids are kept.
 SALTS = 64
 
@@ -81,9 +83,20 @@ def deal_cells(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, count
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, look_at: float = LOOK_AT) -> DataFrame:
+def _best(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` candidates of each asker with the largest score, then the smallest first id."""
+    asker, score = (found.column(c).to_numpy() for c in ("asker", "score"))
+    first = pc.list_element(found.column("ids"), 0).to_numpy()
+    order = np.lexsort((first, -score, asker))
+    start = np.searchsorted(asker[order], asker[order])
+    return found.take(pa.array(order[np.arange(len(order)) - start < k]))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, look_at: float = LOOK_AT, least_look_at: int = LEAST_LOOK_AT) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query.
 
+    A query looks at the share ``look_at`` of the distinct vectors, and at ``least_look_at`` of them at least.
+
     Both tables need ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score`` (in double precision), without the query's own id; ties
     go to the smaller ``vec_id``. Vectors that are null, zero, of another length than most, or
@@ -125,7 +138,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, look_at: float
     pack = F.element_at(F.lit(first_pack.tolist()), F.col("cell") + 1) + F.pmod(F.xxhash64("vector"), F.element_at(F.lit(pack_count.tolist()), F.col("cell") + 1))
     index = celled.groupBy(pack.alias("pack")).agg(F.collect_list(F.struct("ids", "vector", "cell")).alias("held"))
 
-    enough = max(LEAST_LOOK_AT, math.ceil(look_at * total))
+    enough = max(least_look_at, math.ceil(look_at * total))
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -137,23 +150,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, look_at: float
 
     queries = queries.where(F.size("vector") == dim).distinct()
     asked = queries.groupBy("vector").agg(F.min("vec_id").alias("asker"))
-    blocks = math.ceil(queries.count() / PACK)
-    probes = asked.mapInPandas(probe, T.StructType([*asked.schema.fields, T.StructField("least", T.DoubleType()), T.StructField("packs", T.ArrayType(T.LongType()))])).select("asker", "vector", "least", F.explode("packs").alias("pack"))
+    n_queries = queries.count()
+    blocks = math.ceil(n_queries / PACK)
+    probes = asked.repartition(math.ceil((n_queries + 1) / WALKS), "asker").mapInPandas(probe, T.StructType([*asked.schema.fields, T.StructField("least", T.DoubleType()), T.StructField("packs", T.ArrayType(T.LongType()))])).select("asker", "vector", "least", F.explode("packs").alias("pack"))
     probes = probes.groupBy("pack", F.pmod(F.xxhash64("asker"), F.lit(max(1, blocks))).alias("block")).agg(F.collect_list(F.struct("asker", "vector", "least")).alias("askers"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 held, askers = (batch.column(name).slice(row, 1).flatten() for name in ("held", "askers"))
+                held = held.take(pc.sort_indices(pc.list_element(held.field("ids"), 0)))
                 x, q = (part.field("vector").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim) for part in (held, askers))
                 cell = held.field("cell").to_numpy()
                 reached = (q[:, :half] @ books[0].T)[:, cell // right] + (q[:, half:] @ books[1].T)[:, cell % right] >= askers.field("least").to_numpy()[:, None] - 1e-9
-                product = np.where(reached, q @ x.T, -np.inf)
-                best = np.argpartition(-product, k, 1)[:, : k + 1] if len(x) > k + 1 else np.tile(np.arange(len(x)), (len(q), 1))
+                product = q @ x.T
+                # whole numbers that fall by the product, then by the place among the ids, so that ties keep the smallest
+                places = len(x).bit_length()
+                steps = np.rint(product * (2.0 ** (60 - places) / max(np.abs(product).max(), 1e-300))).astype(np.int64)
+                order = np.where(reached, (-steps << places) + np.arange(len(x)), np.iinfo(np.int64).max)
+                best = np.argpartition(order, k, 1)[:, : k + 1] if len(x) > k + 1 else np.tile(np.arange(len(x)), (len(q), 1))
                 asker = np.repeat(np.arange(len(q)), best.shape[1])
                 seen = reached[asker, best.ravel()]
                 asker, best = asker[seen], best.ravel()[seen]
-                yield pa.RecordBatch.from_arrays([askers.field("asker").take(pa.array(asker)), held.field("ids").take(pa.array(best)), pa.array((q[asker] * x[best]).sum(1))], ["asker", "ids", "score"])
+                gathered.append(pa.table([askers.field("asker").take(pa.array(asker)), held.field("ids").take(pa.array(best)), pa.array((q[asker] * x[best]).sum(1))], ["asker", "ids", "score"]))
+                size += len(asker)
+                if size > GATHERED:
+                    gathered = [_best(pa.concat_tables(gathered), k + 1)]
+                    size = gathered[0].num_rows
+                    if size > GATHERED // 2:  # too many askers to keep
+                        yield from gathered.pop().to_batches()
+                        size = 0
+        if gathered:
+            yield from _best(pa.concat_tables(gathered), k + 1).to_batches()
 
     found = index.join(probes, "pack").select("held", "askers").mapInArrow(rank, "asker long, ids array<long>, score double").select("asker", "score", F.explode("ids").alias("vec_id"))
     order = [F.desc("score"), F.asc("vec_id")]

@@ -22,8 +22,6 @@ from ludica.llm.texts import ngrams, slices, string_buffers, words
 #: Character groups whose pairs are counted: each punctuation mark, and the kinds of letters and blanks.
 GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r", "\t\x0b\x0c", ".", ",", "!", "?", "*", "#", "&", "$", "%", "|", "'\"", ":;", "-_", "/\\", "<>", "()[]{}", "=+~^`@")
 SLICE_BYTES = 1 << 20
-#: Most positives and most unlabelled documents that a model is fitted on.
-MOST_TRAINING_ROWS = 20_000
 #: Score from which a document counts as good.
 GOOD = 0.3
 
@@ -40,7 +38,8 @@ def features(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     size = np.diff(offsets)
     doc = np.repeat(np.arange(rows), size)
     group = _GROUP[data]
-    pairs = np.bincount(doc[:-1] * _SIDE**2 + group[:-1] * _SIDE + group[1:], minlength=rows * _SIDE**2) if len(data) else np.zeros(rows * _SIDE**2)
+    inside = doc[1:] == doc[:-1]
+    pairs = np.bincount((doc[:-1] * _SIDE**2 + group[:-1] * _SIDE + group[1:])[inside], minlength=rows * _SIDE**2)
     pairs = np.sqrt(pairs.reshape(rows, -1) / np.maximum(size, 1)[:, None])
     found = words(offsets, data)
     count = np.bincount(found.doc, minlength=rows)
@@ -136,9 +135,9 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(tail_u[best] / tail_p[best], 0.02, 0.98))
 
 
-def _sampled(key: Column, total: int) -> Column:
-    """Pick about ``MOST_TRAINING_ROWS`` of ``total`` rows by the hash of their key."""
-    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) < math.ceil(1_000_003 * min(1.0, MOST_TRAINING_ROWS / max(total, 1)))
+def _sampled(key: Column, total: int, most: int) -> Column:
+    """Pick about ``most`` of ``total`` rows by the hash of their key."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) < math.ceil(1_000_003 * min(1.0, most / max(total, 1)))
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +148,16 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch.column("trusted").slice(a, b - a), batch.column("web").slice(a, b - a), pa.array(rows, pa.binary())], ["trusted", "web", "features"])
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, web: Column | None = None) -> Network | None:
+def fit_quality(docs: DataFrame, trusted: DataFrame, web: Column | None = None, most_training_rows: int = 20_000) -> Network | None:
     """Fit on the documents whose ``doc_id`` is in ``trusted`` against those where ``web`` holds (all, if None).
 
-    Each part is a sample of about ``MOST_TRAINING_ROWS`` documents at most, picked by a hash
-    of the id. Returns None if either part is empty.
+    The network is fitted on the driver, from about ``most_training_rows`` trusted and as many unlabelled documents
+    at most, picked by a hash of the id; every document can be scored. Returns None if either part is empty.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text", (F.lit(True) if web is None else web).alias("web"))
     trusted = trusted.select("doc_id").distinct()
-    picked = trusted.where(_sampled(F.col("doc_id"), trusted.count())).limit(2 * MOST_TRAINING_ROWS).withColumn("trusted", F.lit(True))
-    rows = docs.withColumn("web", F.col("web") & _sampled(F.col("doc_id"), docs.where("web").count())).join(F.broadcast(picked), "doc_id", "left")
+    picked = trusted.where(_sampled(F.col("doc_id"), trusted.count(), most_training_rows)).limit(2 * most_training_rows).withColumn("trusted", F.lit(True))
+    rows = docs.withColumn("web", F.col("web") & _sampled(F.col("doc_id"), docs.where("web").count(), most_training_rows)).join(F.broadcast(picked), "doc_id", "left")
     found = rows.select(F.coalesce("trusted", F.lit(False)).alias("trusted"), "web", "text").where("trusted or web").mapInArrow(_feature_rows, "trusted boolean, web boolean, features binary").toArrow()
     matrix = np.frombuffer(string_buffers(found.column("features"))[1], np.float32).reshape(found.num_rows, -1) if found.num_rows else np.zeros((0, 1), np.float32)
     positive, unlabelled = (matrix[found.column(c).to_numpy().astype(bool)] for c in ("trusted", "web"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.llm.shared_keys import bucket_count, joined_keys, shared_keys
+from ludica.llm.shared_keys import bucket_count, shared_keys, unpacked_keys
 from ludica.llm.suffixes import common_prefixes, ranges, suffix_array
 from ludica.llm.texts import _BASE, _BYTE, mix, slices, string_buffers
 
@@ -150,7 +150,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     _, back, count = np.unique(mine, return_inverse=True, return_counts=True)
                     take[bound[i] : bound[i + 1]] |= count[back] > 1
                     if held[a + i].is_valid:
-                        take[bound[i] : bound[i + 1]] |= np.isin(mine, joined_keys(held[a + i].as_py()))
+                        take[bound[i] : bound[i + 1]] |= np.isin(mine, unpacked_keys(held[a + i].as_py()))
                 row, first, last, anchor = row[take], first[take], last[take] + LENGTH, anchor[take]
                 owner, start = ids[a:b][row], first - at[row]
                 whole = own.tobytes()

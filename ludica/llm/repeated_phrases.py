@@ -18,21 +18,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.llm.shared_keys import bucket_count, joined_keys, shared_keys
+from ludica.llm.shared_keys import bucket_count, shared_keys, unpacked_keys
 from ludica.llm.texts import Words, ngrams, slices, string_buffers, words
 
 #: Consecutive words that make a passage.
 WINDOW = 13
-#: Text bytes that share one automaton: far fewer words than there are code points.
+#: Text bytes that share one automaton; a longer text has one of its own.
 SHARD_BYTES = 2 << 20
+#: Distinct words that one character each can stand for.
+LETTERS = 1_000_000
 
 _SURROGATES = 0xD800
 
 
-def _as_characters(found: Words) -> np.ndarray:
-    """A code point for each distinct word, as UTF-32 units."""
-    code = np.unique(found.key, return_inverse=True)[1].astype(np.uint32) + 1
-    return np.where(code >= _SURROGATES, code + 0x800, code).astype("<u4")
+def _as_characters(found: Words, letters: int = LETTERS) -> tuple[str, int]:
+    """The words as a string of equal words by equal characters, and how many characters each word takes.
+
+    More than ``letters`` distinct words take two characters, from two alphabets, so that no
+    match can begin in the middle of a word.
+    """
+    distinct, code = np.unique(found.key, return_inverse=True)
+    code = code.astype(np.uint32)
+    if len(distinct) > letters:
+        pairs = np.column_stack([0x10000 + (code >> 16), 0x20000 + (code & 0xFFFF)])
+        return pairs.astype("<u4").tobytes().decode("utf-32-le"), 2
+    code += 1
+    return np.where(code >= _SURROGATES, code + 0x800, code).astype("<u4").tobytes().decode("utf-32-le"), 1
 
 
 def _passages(flagged: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
@@ -42,28 +53,29 @@ def _passages(flagged: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
         yield int(start), int(end) + window - 1
 
 
-def repeated_words(found: Words, ids: list[int | None], shared: list[list[bytes] | None], window: int) -> np.ndarray:
+def repeated_words(found: Words, ids: list[int | None], shared: list[bytes | None], window: int, letters: int = LETTERS) -> np.ndarray:
     """Mark the words covered by a passage that a document of smaller id already has."""
     covered = np.zeros(len(found.key) + 1, np.int64)
     if not any(shared):
         return covered[:-1] > 0
     key, inside = ngrams(found, window)
-    text = _as_characters(found).tobytes().decode("utf-32-le")
+    text, width = _as_characters(found, letters)
     first = np.searchsorted(found.doc, np.arange(len(ids) + 1))
     automaton = ahocorasick.Automaton()
-    for i, blocks in enumerate(shared):
-        if blocks:
+    for i, own in enumerate(shared):
+        if own:
             a, b = int(first[i]), min(int(first[i + 1]), len(key))
-            for start, end in _passages(np.isin(key[a:b], joined_keys(blocks)) & inside[a:b], window):
-                passage = text[a + start : a + end]
-                automaton.add_word(passage, (len(passage), min(ids[i], automaton.get(passage, (0, ids[i]))[1])))
+            for start, end in _passages(np.isin(key[a:b], unpacked_keys(own)) & inside[a:b], window):
+                passage = text[(a + start) * width : (a + end) * width]
+                automaton.add_word(passage, (end - start, min(ids[i], automaton.get(passage, (0, ids[i]))[1])))
     if not len(automaton):
         return covered[:-1] > 0
     automaton.make_automaton()
     for i, own in enumerate(ids):
         if own is not None:
             a = int(first[i])
-            for last, (length, confirmed) in automaton.iter(text[a : int(first[i + 1])]):
+            for last, (length, confirmed) in automaton.iter(text[a * width : int(first[i + 1]) * width]):
+                last //= width
                 if own >= confirmed:  # an earlier document than that may be the first to have it
                     covered[a + last + 1 - length] += 1
                     covered[a + last + 1] -= 1

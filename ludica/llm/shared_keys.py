@@ -1,7 +1,8 @@
 """Which hashed features does a document share with other documents?
 
 Each task packs the distinct keys of its documents into one row for each key bucket. A
-bucket brings equal keys together and hands every document the keys that it shares. A key
+bucket brings equal keys together and hands the shared ones on, packed again into one row for each
+part of the documents, where every document collects its own. A key
 that many documents hold reaches its bucket once for each packed block, not once for each
 document, since a block settles its own repeats before anything is shuffled.
 """
@@ -23,6 +24,9 @@ KEYS_PER_BUCKET = 1_500_000
 #: Text bytes packed at once.
 BLOCK_BYTES = 2 << 20
 
+#: Packed keys: documents, how many keys each has, and the keys.
+_ENTRIES = "ids binary, sizes binary, keys binary"
+
 Extract = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -42,16 +46,25 @@ def _least(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.minimum.reduceat(values, at) if len(at) else values[:0]), np.diff(np.append(at, len(values)))
 
 
-def _by_document(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """One row for each document with its keys packed as 64-bit integers."""
-    order = np.argsort(ids, kind="stable")
-    ids, keys = ids[order], keys[order]
-    at = _runs(ids)
-    return ids[at], binary_array(np.append(at, len(ids)) * 8, keys)
+def _packed(part: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pa.Table:
+    """One row for each part, with its keys by document: ``ids`` and ``sizes`` tell whose they are and how many."""
+    order = np.lexsort((ids, part))
+    part, ids, keys = part[order], ids[order], keys[order]
+    own = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (part[1:] != part[:-1])))) if len(ids) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(own, len(ids))).astype(np.int32)
+    at = _runs(part[own])
+    cuts = np.append(at, len(own))
+    return pa.table({"part": pa.array(part[own][at], pa.int64()), "ids": binary_array(cuts * 8, ids[own]), "sizes": binary_array(cuts * 4, sizes), "keys": binary_array(np.append(own[at], len(ids)) * 8, keys)})
+
+
+def _unpacked(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Document and key of every entry of packed rows."""
+    ids, sizes, keys = (string_buffers(table.column(c))[1].view(t) for c, t in (("ids", np.int64), ("sizes", np.int32), ("keys", np.uint64)))
+    return np.repeat(ids, sizes), keys
 
 
 def shared_keys(docs: DataFrame, extract: Extract, buckets: int, earlier: bool) -> DataFrame:
-    """Keys that a document shares with others: ``doc_id``, ``keys`` (an array of packed blocks).
+    """Keys that a document shares with others: ``doc_id``, ``keys`` (packed 64-bit integers, in order).
 
     ``extract`` maps row offsets and bytes to (row index, key) pairs. With ``earlier``, only
     keys that also occur in a document of smaller ``doc_id`` are returned. Rows without a
@@ -73,20 +86,12 @@ def shared_keys(docs: DataFrame, extract: Extract, buckets: int, earlier: bool)
                 known = rank != np.repeat(least, sizes)
                 if not earlier:
                     known = np.repeat(np.logical_or.reduceat(known, at), sizes) if len(at) else known
-                rows = []
-                if known.any():
-                    rows.append((buckets + int(by_id[0]) % buckets, by_id[rank[known]].tobytes(), key[known].tobytes()))
-                bucket = (key[at] % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket * len(by_id) + least)
-                bucket, asked, ids = bucket[order], key[at][order], by_id[least[order]]
-                cuts = _runs(bucket)
-                rows += [(int(bucket[s]), ids[s:e].tobytes(), asked[s:e].tobytes()) for s, e in zip(cuts, np.append(cuts[1:], len(bucket)), strict=True)]
-                out_bucket, out_ids, out_keys = zip(*rows, strict=True) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(out_bucket, pa.int64()), pa.array(out_ids, pa.binary()), pa.array(out_keys, pa.binary())], ["bucket", "ids", "keys"])
+                settled = np.full(known.sum(), buckets + int(by_id[0]) % buckets)
+                bucket = np.concatenate([(key[at] % np.uint64(buckets)).astype(np.int64), settled])
+                yield from _packed(bucket, by_id[np.concatenate([least, rank[known]])], np.concatenate([key[at], key[known]])).to_batches()
 
     def settle(which: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids = string_buffers(table.column("ids"))[1].view(np.int64)
-        keys = string_buffers(table.column("keys"))[1].view(np.uint64)
+        ids, keys = _unpacked(table)
         if which[0].as_py() < buckets:
             order = np.argsort(keys)
             ids, keys = ids[order], keys[order]
@@ -96,13 +101,23 @@ def shared_keys(docs: DataFrame, extract: Extract, buckets: int, earlier: bool)
             if not earlier and len(at):
                 shared = np.repeat(np.logical_or.reduceat(shared, at), sizes)
             ids, keys = ids[shared], keys[shared]
-        owner, packed = _by_document(ids, keys)
-        return pa.table({"doc_id": pa.array(owner, pa.int64()), "keys": packed})
-
-    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "bucket long, ids binary, keys binary")
-    return packed.groupBy("bucket").applyInArrow(settle, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-
-
-def joined_keys(blocks: list[bytes] | None) -> np.ndarray:
-    """The keys of one document as one sorted array without repeats."""
-    return np.unique(np.frombuffer(b"".join(blocks or ()), np.uint64))
+        return _packed(ids % buckets, ids, keys)
+
+    def collect(table: pa.Table) -> pa.Table:
+        """One row for each document of a part, with its keys in order."""
+        ids, keys = _unpacked(table)
+        order = np.lexsort((keys, ids))
+        ids, keys = ids[order], keys[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])
+        ids, keys = ids[new], keys[new]
+        at = _runs(ids)
+        return pa.table({"doc_id": pa.array(ids[at], pa.int64()), "keys": binary_array(np.append(at, len(ids)) * 8, keys)})
+
+    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, f"bucket long, {_ENTRIES}")
+    return packed.groupBy("bucket").applyInArrow(settle, f"part long, {_ENTRIES}").groupBy("part").applyInArrow(collect, "doc_id long, keys binary")
+
+
+def unpacked_keys(keys: bytes | None) -> np.ndarray:
+    """The keys of one document, in order and without repeats."""
+    return np.frombuffer(keys or b"", np.uint64)

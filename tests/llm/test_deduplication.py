@@ -13,8 +13,9 @@ import pytest
 from ludica.llm import jaccard
 from ludica.llm.components import components
 from ludica.llm.repeated_bytes import without_repeated_bytes
-from ludica.llm.repeated_phrases import without_repeated_phrases
+from ludica.llm.repeated_phrases import repeated_words, without_repeated_phrases
 from ludica.llm.suffixes import suffix_array
+from ludica.llm.texts import ngrams, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -102,3 +103,28 @@ def test_suffix_arrays_are_sorted(letters):
     text = np.append(np.random.default_rng(letters).integers(1, letters + 1, 700), 0).astype(np.uint16)
     key = text.astype(">u2").tobytes()
     assert [key[2 * i : 2 * i + 200] for i in suffix_array(text, 100)] == sorted(key[2 * i : 2 * i + 200] for i in range(len(text)))
+
+
+def test_a_text_of_very_many_words_takes_two_characters_each():
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(400)) for _ in range(300)) for _ in range(2)]
+    texts.append(" ".join([*texts[0].split()[40:90], "new", *texts[1].split()[5:30], *texts[0].split()[250:]]))
+    data = [t.encode() for t in texts]
+    found = words(np.cumsum([0, *map(len, data)]), np.frombuffer(b"".join(data), np.uint8))
+    key, inside = ngrams(found, 13)
+    own = np.flatnonzero((found.doc[: len(key)] == 2) & inside)
+    shared = [None, None, np.sort(key[own][np.isin(key[own], key[found.doc[: len(key)] < 2])]).tobytes()]
+    few, many = (repeated_words(found, [1, 2, 3], shared, 13, letters) for letters in (1_000_000, 10))
+    assert few.sum() == 125 and np.array_equal(few, many)
+
+
+def test_rows_that_repeat_an_id_are_one_set(spark):
+    rng = random.Random(9)
+    a, b = (" ".join(str(rng.randrange(10**6)) for _ in range(60)) for _ in range(2))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (4, a)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(docs).collect()} == {(1, 56, 1), (2, 112, 2), (3, 56, 3), (4, 56, 1)}
+
+
+def test_many_copies_are_one_group(spark):
+    docs = spark.range(1, 400).selectExpr("id as doc_id", "if(id % 3 = 0, 'one text that many pages have', concat_ws(' ', id, id + 1, id + 2, id + 3, id + 4, id + 5)) as text")
+    assert {r.component_id for r in jaccard.near_duplicate_groups(docs).where("doc_id % 3 = 0").collect()} == {3}
