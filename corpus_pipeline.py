@@ -7,6 +7,7 @@ columns; the last returns their encoding. ``run`` applies all stages to a folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludica.llm.components import stored
 from ludica.llm.credentials import redact_secrets
@@ -22,15 +23,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score("text", fit_quality(docs, trusted)) >= GOOD)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that tells all rows apart: the ``doc_id``, or a stored number if ids are missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return docs.withColumn("_row", F.col("doc_id").cast("long")) if rows == ids else stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def without(rows: DataFrame, gone: DataFrame, name: str) -> DataFrame:
+    """Drop the rows whose number is in ``gone``, which is stored first: a short list then travels to the texts, not the texts to it."""
+    return rows.join(stored(gone.select(F.col("doc_id").alias("_row")).distinct(), name), "_row", "left_anti").drop("_row")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    return docs.join(near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; any one row where ids are missing or repeated."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return without(rows, groups.where("component_id < doc_id"), "near-duplicates").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(rows, leaks, "leaks").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
