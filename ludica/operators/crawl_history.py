@@ -67,3 +67,29 @@ def refresh_changes(refreshes: DataFrame, stretch: int = STRETCH) -> DataFrame:
         F.col("previous.fetch_id").alias("previous_fetch_id"),
         F.array_compact(F.array(*changed)).alias("changed_fields"),
     )
+
+
+def reach_by_previous_day(fetches: DataFrame) -> DataFrame:
+    """Games fetched per UTC ``day``, by ``previous_day``, the last day before on which they were fetched (null if none).
+
+    A new day adds its own rows; a game is in no other row of that day.
+    """
+    days = fetches.select("rawg_id", F.floor(F.unix_micros("fetched_at") / 86_400_000_000).alias("_n")).distinct()
+    days = days.select("rawg_id", F.date_from_unix_date(F.col("_n").cast("int")).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("rawg_id").orderBy("day"))
+    return days.withColumn("previous_day", before).groupBy("day", "previous_day").agg(F.count("*").alias("n_games"))
+
+
+def reach_of_ranges(reach: DataFrame) -> DataFrame:
+    """Distinct games from ``first_day`` to ``last_day``, for every pair of days, from the rows of ``reach_by_previous_day``.
+
+    A game counts in a range on its first day there, which is the one whose previous day lies before the range. So
+    sums over previous days, then over days, give exact numbers; their size depends on days, not on requests.
+    """
+    days = reach.select("day").distinct()
+    earlier = days.withColumn("previous_day", F.lag("day").over(Window.orderBy("day"))).withColumnRenamed("day", "first_day")  # one row a day
+    pairs = days.join(F.broadcast(earlier), F.col("first_day") <= F.col("day"))
+    new = pairs.join(reach.withColumnRenamed("day", "_day").withColumnRenamed("previous_day", "_previous"), (F.col("day") == F.col("_day")) & F.col("previous_day").eqNullSafe(F.col("_previous")), "left")
+    upto = lambda part, order: Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fresh = new.select("first_day", "day", F.sum(F.coalesce("n_games", F.lit(0))).over(upto("day", "first_day")).alias("fresh"))
+    return fresh.select("first_day", F.col("day").alias("last_day"), F.sum("fresh").over(upto("first_day", "day")).alias("n_games"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -95,6 +96,24 @@ def fit(spec: ModelSpec, train: DataFrame, label: str, features: Sequence[str] =
     return model
 
 
+def fit_pipeline(spec: ModelSpec, train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLUMNS) -> PipelineModel:
+    """A fitted model together with the step that gathers its features, which names them in order."""
+    return PipelineModel([VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), fit(spec, train, label, features)])
+
+
+def score_stored(path: str, games: DataFrame, key: str = "rawg_id") -> DataFrame:
+    """``key`` and ``prediction`` of every game, by the pipeline stored at ``path``.
+
+    ``games`` holds the key and the features. Raises ValueError if these aren't the stored features, in their order,
+    as a model would otherwise score other numbers than it was trained on.
+    """
+    model = PipelineModel.load(path)
+    stored, offered = model.stages[0].getInputCols(), [c for c in games.columns if c != key]
+    if stored != offered:
+        raise ValueError(f"the stored model needs the features {stored}, not {offered}")
+    return model.transform(games).select(key, F.col("prediction").cast("double").alias("prediction"))
+
+
 FOREST_CHUNK_TREES = 50
 
 

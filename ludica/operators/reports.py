@@ -143,3 +143,13 @@ def late_arrivals(fetches: DataFrame, batch_col: str = "batch_id", time_col: str
         F.count_if(late).alias("n_late"),
         F.coalesce(F.max(F.when(late, lag)), F.lit(0.0)).alias("max_lateness_s"),
     )
+
+
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """Place, type, rows and nulls of each column of a table, also of an empty one."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(table.columns)]
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("column_no"), F.lit(t).alias("column_type"), F.col("n_rows"), F.col(f"n{i}").alias("n_nulls"))
+        for i, (c, t) in enumerate(table.dtypes)
+    ]
+    return table.agg(F.count("*").alias("n_rows"), *nulls).select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("c")).select("table_name", "c.*")

@@ -64,7 +64,7 @@ def proportion_z_test(df: DataFrame, cohort_col: str, success_col: str) -> DataF
 
 def proportion_z_from_counts(agg: DataFrame) -> DataFrame:
     x1, n1, x2, n2 = (F.col(c).cast("double") for c in ("x1", "n1", "x2", "n2"))
-    p = (x1 + x2) / (n1 + n2)
+    p = F.try_divide(x1 + x2, n1 + n2)
     ok = (n1 > 0) & (n2 > 0) & (p > 0) & (p < 1)
     z = F.when(ok, (x1 / n1 - x2 / n2) / F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))
     out = agg.select("x1", "n1", "x2", "n2", z.alias("z"))

@@ -36,7 +36,8 @@ def label_key(col) -> F.Column:
     return F.collate(strip_ws(col), LABEL_COLLATION)
 
 
-def _items(catalog: DataFrame, list_col: str, max_items: int | None = None) -> DataFrame:
+def list_items(catalog: DataFrame, list_col: str, max_items: int | None = None) -> DataFrame:
+    """``rawg_id`` and ``label`` of every filled item of a list column, without surrounding white space."""
     arr = F.coalesce(F.col(list_col), F.array().cast("array<string>"))
     if max_items:
         arr = F.slice(arr, 1, max_items)
@@ -46,7 +47,7 @@ def _items(catalog: DataFrame, list_col: str, max_items: int | None = None) -> D
 
 def dimension(catalog: DataFrame, list_col: str, id_col: str, name_col: str, max_items: int | None = None) -> DataFrame:
     """Distinct labels under the collation, each shown by its smallest spelling, numbered 1..n."""
-    items = _items(catalog, list_col, max_items)
+    items = list_items(catalog, list_col, max_items)
     labels = items.groupBy(F.collate(F.col("label"), LABEL_COLLATION).alias("_key")).agg(
         F.min(F.col("label").cast("binary")).alias("_bin")
     )
@@ -56,7 +57,7 @@ def dimension(catalog: DataFrame, list_col: str, id_col: str, name_col: str, max
 
 def bridge(catalog: DataFrame, games: DataFrame, dim: DataFrame, list_col: str, id_col: str, name_col: str, max_items: int | None = None) -> DataFrame:
     """Distinct (game, label) pairs of every list item, resolved to both surrogate keys."""
-    items = _items(catalog, list_col, max_items).select("rawg_id", label_key(F.col("label")).alias("_key"))
+    items = list_items(catalog, list_col, max_items).select("rawg_id", label_key(F.col("label")).alias("_key"))
     dim_keyed = dim.select(id_col, name_col, label_key(F.col(name_col)).alias("_key"))
     pairs = items.join(dim_keyed, "_key").select("rawg_id", id_col, name_col).distinct()
     linked = pairs.join(games.select("game_id", "rawg_id"), "rawg_id")

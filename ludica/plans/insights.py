@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.operators import market, ml, warehouse
-from ludica.operators.features import unit_hash
+from ludica.operators import labels, market, ml, warehouse
+from ludica.operators.features import FEATURE_COLUMNS, unit_hash
 from ludica.plans import catalog as cat
 from ludica.plans import jobs, models
-from ludica.plans.store import stored_table
+from ludica.plans.store import stored_model, stored_table
 
 
 def market_trends(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -61,3 +61,37 @@ def predict_catalog_ratings(spark: SparkSession, src_dir: str, folds: int = 3) -
         return scored.select("rawg_id", "is_rated", rating.alias("user_rating"), F.least(F.greatest("prediction", F.lit(0.0)), F.lit(5.0)).alias("predicted_rating"))
 
     return stored_table(spark, cat.input_key(src_dir), "expected_ratings", build)
+
+
+def rating_cube(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Games and mean user rating by genre, platform and release year, with all subtotals."""
+    games = cat.catalog(spark, src_dir).withColumn("release_year", F.year("release_date"))
+    links = {name: bridge(spark, src_dir).select("rawg_id", F.col(f"{name}_name").alias(name)) for name, bridge in (("genre", jobs.bridge_genres), ("platform", jobs.bridge_platforms))}
+    return labels.rating_totals(games, links, ["release_year"])
+
+
+def broad_tags(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each game linked to every tag whose name occurs inside one of its own tags."""
+    games = cat.catalog(spark, src_dir)
+    tags = stored_table(spark, cat.input_key(src_dir), "wh_tags", lambda: warehouse.dimension(games, "tags_list", "tag_id", "tag_name"))
+    items = warehouse.list_items(games, "tags_list").select("rawg_id", F.col("label").alias("item"))
+    return labels.links_to_names_within(items, tags.select(F.col("tag_name").alias("label"))).withColumnRenamed("label", "tag")
+
+
+def score_new_games(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Ratings expected for games listed after the saved list, by a stored model of the saved games.
+
+    The model is trained on rated games of the saved list alone. Without any, the middle of the scale is expected.
+    """
+    key = cat.input_key(src_dir)
+    extra = cat.listed_games(spark, src_dir).select("rawg_id", "source").join(cat.catalog(spark, src_dir).select("rawg_id", "ratings_count"), "rawg_id")
+    games = models.feature_table(spark, src_dir).join(extra, "rawg_id").withColumn("is_rated", market.is_rated())
+    known, new = (games.where(F.col("source") == source) for source in ("snapshot", "pages"))
+    rated = known.where("is_rated")
+    if rated.isEmpty():
+        scored = new.select("rawg_id", F.lit(UNKNOWN_RATING).alias("prediction"))
+    else:
+        path = stored_model(spark, key, "listed_game_rating", lambda: ml.fit_pipeline(RATING_MODEL, rated, "user_rating"))
+        scored = ml.score_stored(path, new.select("rawg_id", *FEATURE_COLUMNS))
+    shown = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(5.0)).alias("predicted_rating")
+    return new.select("rawg_id", F.when(F.col("is_rated"), F.col("user_rating")).alias("user_rating")).join(scored, "rawg_id").select("rawg_id", "user_rating", shown)

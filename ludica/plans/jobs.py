@@ -7,6 +7,9 @@ input under the session's shared folder and read back.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -492,20 +495,39 @@ def approx_playtime_quantiles(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- relational catalog
 
 
-def register_warehouse(spark: SparkSession, src_dir: str, database: str = "games_db") -> list[str]:
-    """Create the database and register the seven stored warehouse tables (Parquet) in it.
+TABLE_COLUMNS = {
+    "games": "game_id bigint, rawg_id bigint, game_name string, release_date date, user_rating double, ratings_count bigint, avg_playtime_hours double",
+    "platforms": "platform_id bigint, platform_name string",
+    "genres": "genre_id bigint, genre_name string",
+    "stores": "store_id bigint, store_name string",
+    "game_platforms": "game_id bigint, platform_id bigint",
+    "game_genres": "game_id bigint, genre_id bigint",
+    "game_stores": "game_id bigint, store_id bigint",
+}
+
 
-    Rerunning replaces the definitions; the tables themselves are the stored job outputs,
-    so reports can also be written as SQL against ``<database>.<table>``.
+def register_warehouse(spark: SparkSession, src_dir: str, database: str | None = None) -> str:
+    """Create the seven typed tables in a database and load them; returns the database's name.
+
+    Tables of an earlier run are replaced by new ones in a new folder; the old files stay. Tables whose files the
+    database itself manages aren't from here, and raise ValueError.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    names = ["games", *_DIMENSIONS, *_BRIDGES]
-    for name in names:
-        _wh_table(spark, src_dir, name)
-        location = work_path(spark, "tables", cat.input_key(src_dir), f"wh_{name}")
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
-    return [f"{database}.{n}" for n in names]
+    database = database or f"games_{cat.input_key(src_dir)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if managed := [t.name for t in spark.catalog.listTables(database) if t.name in TABLE_COLUMNS and t.tableType == "MANAGED"]:
+        raise ValueError(f"{database} has tables of its own: {managed}")
+    folder = work_path(spark, "databases", database, uuid.uuid4().hex)
+    for name, columns in TABLE_COLUMNS.items():
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet LOCATION '{folder}/{name}'")
+        _wh_table(spark, src_dir, name).select(*[c.split()[0] for c in columns.split(", ")]).write.insertInto(f"{database}.{name}")
+    return database
+
+
+def create_schema(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Create and load the relational tables, then report the type, rows and nulls of each column as read back."""
+    database = register_warehouse(spark, src_dir)
+    return reduce(DataFrame.unionByName, [reports.column_report(spark.table(f"{database}.{name}"), name) for name in TABLE_COLUMNS])
 
 
 # ---------------------------------------------------------------- studios

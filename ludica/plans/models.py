@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.functions.numeric import round_half_even
+from ludica.operators import boosting
 from ludica.operators import features as fe
 from ludica.operators import ml
 from ludica.operators.stats import exact_auc
@@ -110,6 +111,27 @@ def boosted_regression_depth6(spark: SparkSession, src_dir: str) -> DataFrame:
     return regression_predictions_of(spark, src_dir, "gb_depth6")
 
 
+#: Boosted regressors with trees of other shapes than MLlib's: number of trees, way of growing, leaves or depth.
+SHAPED_TREES = {"leafwise": (500, "leaf", 31), "symmetric": (600, "level", 6)}
+
+
+def rating_trees(spark: SparkSession, src_dir: str, shape: str) -> DataFrame:
+    """Stored trees of a shaped regressor, one row for each split and leaf."""
+    trees, grow, size = SHAPED_TREES[shape]
+    train = lambda: boosting.fit_trees(_regression_sets(spark, src_dir)[0], "user_rating", fe.FEATURE_COLUMNS, trees, grow, size)
+    return stored_table(spark, _key(src_dir), f"{shape}_trees", train)
+
+
+def leafwise_regression(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Ratings of the test games by trees that grow leaf by leaf."""
+    return boosting.predict(rating_trees(spark, src_dir, "leafwise"), _regression_sets(spark, src_dir)[1], fe.FEATURE_COLUMNS)
+
+
+def symmetric_regression(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Ratings of the test games by trees that ask one question per level."""
+    return boosting.predict(rating_trees(spark, src_dir, "symmetric"), _regression_sets(spark, src_dir)[1], fe.FEATURE_COLUMNS, by_level=True)
+
+
 def logistic_classifier(spark: SparkSession, src_dir: str) -> DataFrame:
     return classification_predictions_of(spark, src_dir, "logreg")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ludica.session import work_path
@@ -57,6 +58,17 @@ def stored_table(spark: SparkSession, key: str, name: str, build: Callable[[], D
     return spark.read.parquet(path)
 
 
+def stored_model(spark: SparkSession, key: str, name: str, fit: Callable[[], PipelineModel]) -> str:
+    """Path of the pipeline ``name`` stored for input ``key``, fitting and committing it first if absent."""
+    path = work_path(spark, "models", key, name)
+    if not _exists(spark, f"{path}/metadata"):
+        tmp = work_path(spark, "models", key, f"_tmp-{name}-{uuid.uuid4().hex[:8]}")
+        fit().save(tmp)
+        if not _rename(spark, tmp, path):
+            delete_own(spark, tmp)
+    return path
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` (overwrite)."""
     writer = df.write.mode("overwrite")

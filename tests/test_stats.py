@@ -143,3 +143,8 @@ def test_prior_max_matches_a_running_maximum(spark):
     for b, v in rows:
         assert got[b] == best
         best = v if best is None else max(best, v)
+
+
+def test_proportion_test_of_an_empty_table_is_null(spark):
+    empty = spark.createDataFrame([], "is_multi_platform int, is_high_rating int")
+    assert tuple(stats.proportion_z_test(empty, "is_multi_platform", "is_high_rating").first()) == (0, 0, 0, 0, None, None)

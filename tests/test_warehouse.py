@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludica.operators import warehouse as wh
+from ludica.plans import jobs
 
 CAT = "rawg_id long, game_name string, release_date date, user_rating double, ratings_count long, avg_playtime_hours double, genres_list array<string>, platforms_list array<string>, store_list array<string>"
 
@@ -80,3 +82,22 @@ def test_staging_joins_lists(spark):
     row = wh.staging_table(cat).first()
     assert row["genres_list"] == "A, B" and row["platforms_list"] == "" and row["store_list"] is None and len(row["game_name"]) == 300
     assert wh.staging_table(cat).select(F.col("release_date")).schema.fields[0].dataType.typeName() == "date"
+
+
+def test_typed_tables_read_back_as_declared(spark, sf_small):
+    report = jobs.create_schema(spark, sf_small).collect()
+    assert [f"{r.column_name} {r.column_type}" for r in report if r.table_name == "games"] == jobs.TABLE_COLUMNS["games"].split(", ")
+    assert {r.table_name: r.n_rows for r in report} == {
+        "games": jobs.games_table(spark, sf_small).count(), "genres": jobs.genre_dimension(spark, sf_small).count(), "platforms": jobs.platform_dimension(spark, sf_small).count(),
+        "stores": jobs.store_dimension(spark, sf_small).count(), "game_genres": jobs.bridge_genres(spark, sf_small).count(),
+        "game_platforms": jobs.bridge_platforms(spark, sf_small).count(), "game_stores": jobs.bridge_stores(spark, sf_small).count(),
+    }
+    assert jobs.create_schema(spark, sf_small).collect() == report
+
+
+def test_tables_of_others_are_not_replaced(spark, sf_small):
+    spark.sql("CREATE DATABASE IF NOT EXISTS of_others")
+    spark.sql("CREATE TABLE IF NOT EXISTS of_others.genres (genre_id bigint) USING parquet")
+    with pytest.raises(ValueError, match="genres"):
+        jobs.register_warehouse(spark, sf_small, "of_others")
+    spark.sql("DROP DATABASE of_others CASCADE")
