@@ -78,6 +78,13 @@ def stratified_split(df: DataFrame, label: str, key: str = "rawg_id", test_share
     return hashed.join(ranks, [label, "_h"]).drop("_h")
 
 
+def stratified_folds(df: DataFrame, label: str, folds: int, key: str = "rawg_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Adds ``fold``, 1 to ``folds``: within each class, rows take turns in the order of their seeded hashes."""
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.lit("fold"), F.col(key)))
+    ranks = cumulative_counts(hashed.select(label, "_h"), "_h", [label]).select(label, "_h", ((F.col("cum") - 1) % folds + 1).cast("int").alias("fold"))
+    return hashed.join(ranks, [label, "_h"]).drop("_h")
+
+
 def standardize_stats(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Per feature: training mean and population deviation (1 when it is 0)."""
     aggs = []

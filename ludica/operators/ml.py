@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludica.operators.features import FEATURE_COLUMNS
+from ludica.operators.stats import exact_auc
 
 SEED = 42
 MAX_TREE_DEPTH = 30
@@ -114,6 +115,35 @@ def score_stored(path: str, games: DataFrame, key: str = "rawg_id") -> DataFrame
     return model.transform(games).select(key, F.col("prediction").cast("double").alias("prediction"))
 
 
+def search_settings(specs: Sequence[ModelSpec], games: DataFrame, label: str, folds: int, features: Sequence[str] = FEATURE_COLUMNS) -> list[tuple]:
+    """Cross-validated area under the ROC curve of classifiers: (name, fold, rows of the fold, area, chosen).
+
+    ``games`` has its ``fold``, 1 to ``folds``, the same for all settings. After each fold the weaker half of the settings
+    left is dropped, down to two, so most of the time goes to those that may be chosen. An area is null where
+    a setting was dropped before, or where the fold lacks a class.
+    """
+    sizes = {r["fold"]: r["count"] for r in games.groupBy("fold").count().collect()}
+    found: dict[str, dict[int, float | None]] = {spec.name: {} for spec in specs}
+    mean = lambda name: sum(v for v in found[name].values() if v is not None) / max(1, sum(v is not None for v in found[name].values()))
+    left = list(specs)
+    for fold in range(1, folds + 1):
+        train, asked = games.where(F.col("fold") != fold), games.where(F.col("fold") == fold).select("rawg_id", label, *features)
+        data, n = training_set(train, label, features)
+        classes = data.select(label).distinct().count()
+        for spec in left:
+            if classes < 2 or not sizes.get(fold):
+                found[spec.name][fold] = None
+                continue
+            scored = predict_classification(_estimator(spec, label, n).fit(data), asked, features).join(asked.select("rawg_id", label), "rawg_id")
+            found[spec.name][fold] = exact_auc(scored.cache(), label, "probability").first()["roc_auc"]
+            scored.unpersist()
+        data.unpersist()
+        left = sorted(left, key=lambda spec: (-mean(spec.name), spec.name))[: max(2, (len(left) + 1) // 2)]
+    whole = [name for name, areas in found.items() if len(areas) == folds and None not in areas.values()]
+    best = min(whole, key=lambda name: (-mean(name), name), default=None)
+    return [(spec.name, fold, sizes.get(fold, 0), found[spec.name].get(fold), spec.name == best) for spec in specs for fold in range(1, folds + 1)]
+
+
 FOREST_CHUNK_TREES = 50
 
 

@@ -7,7 +7,7 @@ Rank-based tests rank per distinct value (see ``ranks``), never per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions.numeric import chi_square_upper_p, normal_two_sided_p, student_t_two_sided_p
@@ -30,12 +30,17 @@ def welch_t_test(df: DataFrame, group_col: str, value_col: str, first_value=1) -
         F.var_samp(F.when(in1, v)).alias("var1"),
         F.var_samp(F.when(~in1, v)).alias("var2"),
     )
+    return welch_from_moments(agg).select("n1", "n2", "mean1", "mean2", "t", "df", "p_value")
+
+
+def welch_from_moments(moments: DataFrame) -> DataFrame:
+    """Adds ``t``, ``df`` and ``p_value`` to rows of sizes, means and sample variances of two groups."""
     v1 = F.col("var1") / F.col("n1")
     v2 = F.col("var2") / F.col("n2")
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & ((v1 + v2) > 0)
     t = F.when(ok, (F.col("mean1") - F.col("mean2")) / F.sqrt(v1 + v2))
     dof = F.when(ok, (v1 + v2) * (v1 + v2) / (v1 * v1 / (F.col("n1") - 1) + v2 * v2 / (F.col("n2") - 1)))
-    out = agg.select("n1", "n2", "mean1", "mean2", t.alias("t"), dof.alias("df"))
+    out = moments.withColumns({"t": t, "df": dof})
     return out.withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df")))
 
 
@@ -241,3 +246,24 @@ def box_summary(df: DataFrame, group_col: str, value_col: str, groups: list[str]
 
 def verdict(p_value: Column, alpha: float = SIGNIFICANCE) -> Column:
     return F.when(p_value.isNotNull(), p_value < F.lit(alpha))
+
+
+def adjusted_for_many(tests: DataFrame, p_col: str = "p_value") -> DataFrame:
+    """Adds ``adjusted_p``, which bounds the share of false findings among all tests (Benjamini and Hochberg); null stays null.
+
+    One row is one test, so the table is small and is ranked in one task.
+    """
+    known = tests.where(F.col(p_col).isNotNull())
+    counts = known.groupBy(p_col).agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.orderBy(p_col)) / F.sum("_n").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    bounds = counts.withColumn("_bound", F.col(p_col) / upto)
+    least = F.min("_bound").over(Window.orderBy(F.desc(p_col)))
+    adjusted = bounds.select(F.col(p_col).alias("_p"), F.least(least, F.lit(1.0)).alias("adjusted_p"))
+    return tests.join(adjusted, F.col(p_col) == F.col("_p"), "left").drop("_p")
+
+
+def share_below(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``, the share of the other rows with a smaller value; 0 for a single row. Values must be filled."""
+    counts = cumulative_counts(df, value_col).select(F.col(value_col).alias("_v"), (F.col("cum") - F.col("cnt")).alias("_below"), "n_group")
+    share = F.when(F.col("n_group") > 1, F.col("_below") / (F.col("n_group") - 1)).otherwise(0.0)
+    return df.join(counts, F.col(value_col) == F.col("_v")).withColumn(out_col, share).drop("_v", "_below", "n_group")

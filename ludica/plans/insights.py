@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.operators import labels, market, ml, warehouse
+from ludica.operators import labels, market, ml, similar, warehouse
 from ludica.operators.features import FEATURE_COLUMNS, unit_hash
 from ludica.plans import catalog as cat
 from ludica.plans import jobs, models
@@ -95,3 +95,29 @@ def score_new_games(spark: SparkSession, src_dir: str) -> DataFrame:
         scored = ml.score_stored(path, new.select("rawg_id", *FEATURE_COLUMNS))
     shown = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(5.0)).alias("predicted_rating")
     return new.select("rawg_id", F.when(F.col("is_rated"), F.col("user_rating")).alias("user_rating")).join(scored, "rawg_id").select("rawg_id", "user_rating", shown)
+
+
+_LABEL_LISTS = {"genre": "genres_list", "tag": "tags_list", "platform": "platforms_list", "store": "store_list", "developer": "developers", "publisher": "publishers"}
+
+
+def success_factors(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Which labels go with better user ratings, and which of these differences are more than chance."""
+    games = cat.catalog(spark, src_dir)
+
+    def links(kind: str, column: str) -> DataFrame:
+        shown = warehouse.dimension(games, column, "label_id", "label")
+        return warehouse.bridge(games, jobs.games_table(spark, src_dir), shown, column, "label_id", "label").select("rawg_id", F.lit(kind).alias("label_type"), "label")
+
+    held = stored_table(spark, cat.input_key(src_dir), "label_links", lambda: reduce(DataFrame.unionByName, [links(*of) for of in _LABEL_LISTS.items()]))
+    return market.label_effects(games.where(market.is_rated()).select("rawg_id", "user_rating"), held)
+
+
+def hype_vs_reception(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Which games were received better or worse than players' interest in them suggests."""
+    return market.interest_and_reception(cat.full_catalog(spark, src_dir).where(market.is_rated()))
+
+
+def similar_games(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The ten games most like each game in genres and tags."""
+    games = cat.catalog(spark, src_dir).select("rawg_id", similar.label_set("genres_list", "tags_list").alias("labels"))
+    return similar.most_similar(stored_table(spark, cat.input_key(src_dir), "games_in_orders", lambda: similar.in_orders(games)))

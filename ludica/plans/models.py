@@ -132,6 +132,22 @@ def symmetric_regression(spark: SparkSession, src_dir: str) -> DataFrame:
     return boosting.predict(rating_trees(spark, src_dir, "symmetric"), _regression_sets(spark, src_dir)[1], fe.FEATURE_COLUMNS, by_level=True)
 
 
+#: Settings of the high-rating forest that are compared: trees, depth, smallest node and features tried per split.
+FOREST_SETTINGS = [(300, ml.MAX_TREE_DEPTH, 3, "sqrt"), *((100, depth, least, tried) for depth in (6, 12) for least in (3, 10) for tried in ("sqrt", "onethird"))]
+
+
+def tune_high_rating_forest(spark: SparkSession, src_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated ROC area of each forest setting and fold, over the training games alone, and which setting is best."""
+
+    def build() -> DataFrame:
+        names = ("numTrees", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy")
+        specs = [ml.ModelSpec(", ".join(f"{k}={v}" for k, v in zip(names, values, strict=True)), "forest_classifier", dict(zip(names, values, strict=True))) for values in FOREST_SETTINGS]
+        dealt = stored_table(spark, _key(src_dir), "forest_folds", lambda: fe.stratified_folds(_scaled_sets(spark, src_dir)[0], "is_high_rating", folds))
+        return spark.createDataFrame(ml.search_settings(specs, dealt, "is_high_rating", folds), "setting string, fold int, n_games long, roc_auc double, chosen boolean")
+
+    return stored_table(spark, _key(src_dir), "forest_settings", build)
+
+
 def logistic_classifier(spark: SparkSession, src_dir: str) -> DataFrame:
     return classification_predictions_of(spark, src_dir, "logreg")
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import unicodedata
 
 import pytest
 
-from ludica.operators.market import match_pages, rating_spread, release_shares
+from ludica.operators import similar
+from ludica.operators.market import interest_and_reception, label_effects, match_pages, rating_spread, release_shares
+from ludica.operators.stats import adjusted_for_many, welch_t_test
 
 
 def _day(year):
@@ -53,3 +56,49 @@ def test_pages_match_the_closest_year_of_the_same_name(spark):
         (1, 2019, 2, 1, 4, 2), (2, None, 1, None, 4, 4), (3, 2011, 6, None, 1, 1),
         (4, 2018, None, None, 0, 0), (5, 2018, None, None, 0, 0), (6, 2016, 5, 2, 1, 1), (7, None, None, None, 0, 0),
     ]
+
+
+def test_label_effects_equal_a_test_per_label(spark):
+    rng = random.Random(1)
+    ratings = {i: round(rng.uniform(1, 5), 2) for i in range(80)}
+    links = {("tag", label, i) for i in ratings for label in "abc" if rng.random() < 0.4} | {("genre", "all", i) for i in ratings} | {("tag", "rare", 1)}
+    games = spark.createDataFrame(list(ratings.items()), "rawg_id long, user_rating double")
+    got = {(r.label_type, r.label): r for r in label_effects(games, spark.createDataFrame([(i, *kind) for *kind, i in sorted(links)], "rawg_id long, label_type string, label string"), least_games=5).collect()}
+    assert set(got) == {("tag", "a"), ("tag", "b"), ("tag", "c"), ("genre", "all")}
+    for (kind, label), r in got.items():
+        rows = [(int((kind, label, i) in links), x) for i, x in ratings.items()]
+        want = welch_t_test(spark.createDataFrame(rows, "g int, v double"), "g", "v").first()
+        assert (r.n_with, r.n_without) == (want.n1, want.n2) and r.mean_with == pytest.approx(want.mean1)
+        assert (r.mean_without, r.p_value) == (None, None) if kind == "genre" else (r.mean_without, r.p_value) == (pytest.approx(want.mean2), pytest.approx(want.p_value))
+
+
+def test_p_values_are_adjusted_for_their_number(spark):
+    tests = spark.createDataFrame([(i, p) for i, p in enumerate([0.01, 0.04, 0.03, 0.03, 0.9, None])], "i int, p_value double")
+    got = {r.i: r.adjusted_p for r in adjusted_for_many(tests).collect()}
+    assert got == {0: pytest.approx(0.05), 1: pytest.approx(0.05), 2: pytest.approx(0.05), 3: pytest.approx(0.05), 4: pytest.approx(0.9), 5: None}
+
+
+def test_interest_and_reception_are_shares_of_the_others(spark):
+    games = [(1, 50, 1.0), (2, 90, 4.0), (3, 10, 3.0), (4, 10, 2.0), (5, 20, 4.0)]
+    frame = spark.createDataFrame(games, "rawg_id long, status_toplay long, user_rating double")
+    assert {r.rawg_id: (r.hype, r.reception, r.gap) for r in interest_and_reception(frame).collect()} == {
+        1: (0.75, 0.0, -0.75), 2: (1.0, 0.75, -0.25), 3: (0.0, 0.5, 0.5), 4: (0.0, 0.25, 0.25), 5: (0.5, 0.75, 0.25),
+    }
+    assert [tuple(r) for r in interest_and_reception(frame.limit(1)).collect()] == [(1, 0.0, 0.0, 0.0)]
+
+
+def test_similar_games_are_nearly_the_best(spark, tmp_path):
+    rng = random.Random(2)
+    names = [f"tag {i}" for i in range(60)]
+    labels = {i: {"everywhere", *rng.choices(names[i % 5 * 10 : i % 5 * 10 + 20], k=rng.randrange(1, 12))} for i in range(500)} | {900: set(), 901: {"alone"}}
+    rows = [(i, sorted(own)[:2], [f" {x.upper()}\t" for x in sorted(own)] + ["", None]) for i, own in labels.items()]
+    games = spark.createDataFrame(rows, "rawg_id long, genres array<string>, tags array<string>").select("rawg_id", similar.label_set("genres", "tags").alias("labels"))
+    similar.in_orders(games, 12).write.parquet(f"{tmp_path}/placed")
+    found: dict = {}
+    for r in similar.most_similar(spark.read.parquet(f"{tmp_path}/placed"), 5, 10).collect():
+        found.setdefault(r.rawg_id, {})[r.similar_rawg_id] = r.similarity
+    share = lambda a, b: len(labels[a] & labels[b]) / len(labels[a] | labels[b])
+    assert all(v == pytest.approx(share(a, b)) and a != b for a, own in found.items() for b, v in own.items())
+    best = {a: sorted((share(a, b) for b in labels if a != b and labels[a] & labels[b]), reverse=True)[:5] for a in labels}
+    assert 900 not in found and 901 not in found and all(len(own) <= 5 for own in found.values())
+    assert sum(sum(own.values()) for own in found.values()) >= 0.9 * sum(map(sum, best.values()))

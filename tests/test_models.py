@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -80,3 +81,24 @@ def test_forest_beats_constant_on_planted_signal(spark):
     mae = preds.agg(F.avg(F.abs(F.col("user_rating") - F.col("prediction")))).first()[0]
     base = test.agg(F.avg(F.abs(F.col("user_rating") - F.lit(mean)))).first()[0]
     assert mae < base
+
+
+def test_settings_are_searched_over_shared_folds(spark):
+    games = fe.feature_table(_catalog(spark, 150))
+    dealt = fe.stratified_folds(games, "is_high_rating", 3).cache()
+    sizes = {}
+    for r in dealt.groupBy("is_high_rating", "fold").count().collect():
+        sizes.setdefault(r.is_high_rating, []).append(r["count"])
+    assert all(len(own) == 3 and max(own) - min(own) <= 1 for own in sizes.values())
+    specs = [ml.ModelSpec(str(d), "forest_classifier", {"numTrees": 5, "maxDepth": d}) for d in (1, 3, 4, 5, 6)]
+    rows = ml.search_settings(specs, dealt, "is_high_rating", 3)
+    assert len(rows) == 15 and rows == ml.search_settings(specs, dealt, "is_high_rating", 3)
+    areas = {spec.name: [r[3] for r in rows if r[0] == spec.name] for spec in specs}
+    assert [sum(own[i] is not None for own in areas.values()) for i in range(3)] == [5, 3, 2]
+    whole = {name: sum(own) for name, own in areas.items() if None not in own}
+    assert {r[0] for r in rows if r[4]} == {max(whole, key=whole.get)} and min(whole.values()) > 1.5
+
+
+def test_log_playtime_is_a_natural_logarithm(spark):
+    for r in _catalog(spark).select("rawg_id", "avg_playtime_hours").join(fe.feature_table(_catalog(spark)).select("rawg_id", "log_playtime"), "rawg_id").collect():
+        assert r.log_playtime == pytest.approx(math.log(1 + r.avg_playtime_hours))
