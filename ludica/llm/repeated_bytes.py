@@ -138,7 +138,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            # filtered here, so that this reading of the texts and the last one stay alike and are shuffled once
+            batch = batch.filter(batch.column("doc_id").is_valid())
+            ids = batch.column("doc_id").to_numpy()
             offsets, data = string_buffers(batch.column("text"))
             held = batch.column("keys")
             for a, b in slices(offsets, SLICE_BYTES):
@@ -177,7 +179,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         whole, ends = string_buffers(table.column("bytes"))[1].tobytes(), np.cumsum(length)
         return _spans(*later_copies([whole[s:e] for s, e in zip((ends - length).tolist(), ends.tolist(), strict=True)], ids, start))
 
-    anchored = docs.join(shared_keys(docs, _anchors, bucket_count(docs, 35), earlier=False), "doc_id", "left").where("doc_id is not null")
+    anchored = docs.join(shared_keys(docs, _anchors, bucket_count(docs, 35), earlier=False), "doc_id", "left")
     packed = anchored.mapInArrow(cut, "shard long, ids binary, starts binary, lengths binary, bytes binary")
     return packed.groupBy("shard").applyInArrow(settle, _SPANS).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
 

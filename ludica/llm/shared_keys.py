@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludica.llm.suffixes import ranges
 from ludica.llm.texts import binary_array, slices, string_buffers
 
 #: Keys that one bucket holds on average, which bounds a task's memory.
@@ -47,9 +48,10 @@ def _least(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(part: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """One row for each part, with its keys by document: ``ids`` and ``sizes`` tell whose they are and how many."""
-    order = np.lexsort((ids, part))
-    part, ids, keys = part[order], ids[order], keys[order]
+    """One row for each part, with its keys by document: ``ids`` and ``sizes`` tell whose they are and how many.
+
+    The entries must be in the order of parts, and of documents within a part.
+    """
     own = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (part[1:] != part[:-1])))) if len(ids) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(own, len(ids))).astype(np.int32)
     at = _runs(part[own])
@@ -87,8 +89,9 @@ def shared_keys(docs: DataFrame, extract: Extract, buckets: int, earlier: bool)
                 if not earlier:
                     known = np.repeat(np.logical_or.reduceat(known, at), sizes) if len(at) else known
                 settled = np.full(known.sum(), buckets + int(by_id[0]) % buckets)
-                bucket = np.concatenate([(key[at] % np.uint64(buckets)).astype(np.int64), settled])
-                yield from _packed(bucket, by_id[np.concatenate([least, rank[known]])], np.concatenate([key[at], key[known]])).to_batches()
+                bucket, whose = np.concatenate([(key[at] % np.uint64(buckets)).astype(np.int64), settled]), np.concatenate([least, rank[known]])
+                order = np.argsort(bucket * len(by_id) + whose)
+                yield from _packed(bucket[order], by_id[whose[order]], np.concatenate([key[at], key[known]])[order]).to_batches()
 
     def settle(which: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         ids, keys = _unpacked(table)
@@ -101,7 +104,12 @@ def shared_keys(docs: DataFrame, extract: Extract, buckets: int, earlier: bool)
             if not earlier and len(at):
                 shared = np.repeat(np.logical_or.reduceat(shared, at), sizes)
             ids, keys = ids[shared], keys[shared]
-        return _packed(ids % buckets, ids, keys)
+        order = np.argsort(ids)
+        ids, keys = ids[order], keys[order]
+        at = _runs(ids)
+        sizes, by_part = np.diff(np.append(at, len(ids))), np.argsort(ids[at] % buckets, kind="stable")
+        order = ranges(at[by_part], sizes[by_part])
+        return _packed(ids[order] % buckets, ids[order], keys[order])
 
     def collect(table: pa.Table) -> pa.Table:
         """One row for each document of a part, with its keys in order."""
