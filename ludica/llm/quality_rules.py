@@ -9,7 +9,6 @@ document fails where it lies far outside the middle half of its group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
