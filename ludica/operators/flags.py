@@ -1,9 +1,8 @@
 """0/1 indicators over catalog lists.
 
-Fixed flags are single expressions over array columns. Discovered flags (one
-column per genre, store, tag or age rating) separate discovery from encoding:
-the vocabulary is a bounded distinct set, collected once and checked against a
-size cap, and the encoding is one projection with no join.
+Fixed flags are single expressions over array columns. Discovered flags (one per
+genre, store, tag or age rating) are in long form: every game meets every label found in
+the catalog, which is the full table of zeros and ones, with any number of labels.
 """
 
 from __future__ import annotations
