@@ -4,16 +4,21 @@ The encoding is the segmentation with the largest sum of piece scores. Most text
 word by word, since no piece reaches across the start of a word. Giant texts are cut into
 chunks at any character instead. Pieces can then straddle a cut, so each chunk first yields a
 transfer matrix: the best score from every way into it to every way out. The matrices of a
-text combine associatively under (max, +), which settles how the best path crosses each cut;
-then every chunk traces its own part.
+text combine associatively under (max, +), which gives the best score of every way into each
+chunk. From these, every chunk finds and traces its own part of the path.
+
+Scores are multiples of ``STEP``, so that their sums are exact. Among equal sums, the last piece is as long as
+possible. The ids of a text are thus the same whether it is encoded by words or in chunks of any length.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,10 @@ BATCH = 500
 REMEMBERED = 100_000
 #: Scores that mean never, and the longest word whose sums stay exact in single precision.
 IMPOSSIBLE, LONG_WORD = -1e6, 250
+#: Pieces learnt by merging have ranks, not probabilities: these fall as 1 / (rank + RANK_SHIFT).
+RANK_SHIFT = 100
+#: Scores are rounded to multiples of this power of two.
+STEP = 2.0**-10
 #: What an unknown character costs beyond the worst piece.
 UNKNOWN_COST = 10.0
 _SEGMENT = re.compile(" +[^ ]*")
@@ -43,16 +52,18 @@ _SEGMENT = re.compile(" +[^ ]*")
 def load_model(path: str) -> bytes:
     """The model at ``path``, set to prefer the best total score whatever way it was trained.
 
-    Pieces that the model rates as impossible, as runs of spaces can be, rank below all others
-    instead: sums with such scores would be too coarse to compare.
+    The ranks of a merging model become log-probabilities, as word frequencies follow their ranks. Pieces
+    that the model rates as impossible, as runs of spaces can be, rank below all others instead.
     """
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
+    merging = model.trainer_spec.model_type == 2
     model.trainer_spec.model_type = 1
     worst = min(p.score for p in model.pieces if p.type == 1 and p.score > IMPOSSIBLE)
     for piece in model.pieces:
-        piece.score = max(piece.score, worst - 1)
+        score = max(piece.score, worst - 1)
+        piece.score = round((-math.log(RANK_SHIFT - score) if merging else score) / STEP) * STEP
     return model.SerializeToString()
 
 
@@ -92,26 +103,43 @@ class Pieces:
                     np.maximum(best[start + size], best[start] + score, out=best[start + size])
         return best[length:].T
 
-    def trace(self, text: str, start: int, end: int) -> list[int]:
-        """Piece ids on the best path from ``start`` to ``end``."""
-        best, back = np.full(end + 1, -np.inf), np.zeros(end + 1, np.int64)
-        best[start] = 0
-        for at in range(start, end):
-            if best[at] > -np.inf:
+    def steps_back(self, text: str, length: int, enter: Sequence[float]) -> list[int]:
+        """Where the last piece of the best path to each position begins; -1 where the path enters the chunk.
+
+        ``enter`` holds the best scores with which a path from the start of the whole text enters at each of the first characters.
+        """
+        best = [*enter, *[-math.inf] * (length + self.longest + 1 - len(enter))]
+        back = [-1] * len(best)
+        for at in range(length):
+            if best[at] > -math.inf:
                 for size, score in self.edges(text, at):
-                    if at + size <= end and best[at] + score > best[at + size]:
+                    if best[at] + score > best[at + size]:
                         best[at + size], back[at + size] = best[at] + score, at
+        return back
+
+    def entrances(self, text: str, length: int, enter: Sequence[float]) -> list[int]:
+        """For each position from the end of a chunk on, where the best path that leaves there entered the chunk."""
+        back, found = self.steps_back(text, length, enter), []
+        for at in range(length, length + self.longest):
+            while back[at] >= 0:
+                at = back[at]
+            found.append(at)
+        return found
+
+    def trace(self, text: str, length: int, enter: Sequence[float] = (0.0,), leave: int = 0) -> list[int]:
+        """Piece ids on the best path through a chunk that ends ``leave`` characters after it."""
+        back, end = self.steps_back(text, length, enter), length + leave
         ids: list[int] = []
-        while end > start:
+        while back[end] >= 0:
             piece = text[back[end] : end]
             ids += [self.known[piece][0]] if piece in self.known else [self.byte[b] for b in reversed(piece.replace(LITERAL, SPACE).encode())]
-            end = int(back[end])
+            end = back[end]
         return ids[::-1]
 
     def word(self, word: str) -> list[int]:
         """Piece ids of a word with the spaces before it."""
         if word == " " or SPACE in word or len(word) > LONG_WORD:
-            return self.trace(marked(word), 0, len(word))
+            return self.trace(marked(word), len(word))
         return self.processor.encode(word[1:])
 
 
@@ -156,16 +184,19 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(1)
 
 
-def crossings(matrices: list[np.ndarray]) -> list[int]:
-    """How far past each cut the best path lands, from the start of the text to its end."""
-    after = [matrices[-1][:, :1]]
-    for matrix in reversed(matrices[:-1]):
-        after.append(combine(matrix, after[-1]))
-    after.reverse()
-    path = [0]
-    for matrix, rest in zip(matrices, [*after[1:], np.where(np.arange(matrices[-1].shape[1]) == 0, 0.0, -np.inf)[:, None]], strict=True):
-        path.append(int(np.argmax(matrix[path[-1]] + rest[:, 0])))
-    return path
+def entry_scores(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """Best score from the start of a text to each way into each of its chunks."""
+    first = np.full((1, len(matrices[0])), -np.inf)
+    first[0, 0] = 0
+    return [scores[0] for scores in accumulate(matrices[:-1], combine, initial=first)]
+
+
+def exits(entrances: list[list[int]]) -> list[int]:
+    """How far past the end of each chunk the path goes that ends with the text."""
+    leave = [0]
+    for ways in reversed(entrances[1:]):
+        leave.append(ways[leave[-1]])
+    return leave[::-1]
 
 
 def encode_texts(docs: DataFrame, model: bytes, giant: int = GIANT, chunk: int = CHUNK) -> DataFrame:
@@ -195,15 +226,25 @@ def encode_texts(docs: DataFrame, model: bytes, giant: int = GIANT, chunk: int =
         found = [own.transfer(marked(t), n).tobytes() for t, n in zip(batch.column("part").to_pylist(), batch.column("length").to_pylist(), strict=True)]
         return [batch.column("row"), batch.column("chunk"), pa.array(found, pa.binary())]
 
-    def cross(table: pa.Table) -> pa.Table:
+    def scan(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         blobs = [np.frombuffer(b, float) for b in table.column("matrix").to_pylist()]
-        path = crossings([b.reshape(int(len(b) ** 0.5), -1) for b in blobs])
-        return pa.table({"row": table.column("row"), "chunk": table.column("chunk"), "enter": pa.array(path[:-1], pa.int64()), "leave": pa.array(path[1:], pa.int64())})
+        enter = entry_scores([b.reshape(int(len(b) ** 0.5), -1) for b in blobs])
+        return pa.table({"row": table.column("row"), "chunk": table.column("chunk"), "enter": pa.array(enter, pa.list_(pa.float64()))})
+
+    def ways(own: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
+        columns = [batch.column(c).to_pylist() for c in ("part", "length", "enter")]
+        found = [own.entrances(marked(t), n, enter) for t, n, enter in zip(*columns, strict=True)]
+        return [batch.column("row"), batch.column("chunk"), batch.column("enter"), pa.array(found, pa.list_(pa.int32()))]
+
+    def cross(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
+        leave = exits(table.column("ways").to_pylist())
+        return table.drop_columns("ways").append_column("leave", pa.array(leave, pa.int64()))
 
     def trace(own: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
         columns = [batch.column(c).to_pylist() for c in ("part", "length", "enter", "leave")]
-        found = [own.trace(marked(t), enter, n + leave) for t, n, enter, leave in zip(*columns, strict=True)]
+        found = [own.trace(marked(t), n, enter, leave) for t, n, enter, leave in zip(*columns, strict=True)]
         return [batch.column("row"), batch.column("doc_id"), batch.column("chunk"), pa.array(found, pa.list_(pa.int32()))]
 
     longest = Pieces(model).longest
@@ -217,7 +258,9 @@ def encode_texts(docs: DataFrame, model: bytes, giant: int = GIANT, chunk: int =
     long = long.withColumn("length", length.cast("long")).withColumn("part", F.expr(f"substring(text, cast(chunk * {chunk} + 1 as int), cast(length + {longest - 1} as int))"))
     parts = stored(long.select("row", "doc_id", "chunk", "length", "part"), "chunks")
     matrices = parts.repartition("row", "chunk").mapInArrow(mapped(matrix, ["row", "chunk", "matrix"]), "row string, chunk long, matrix binary")
-    paths = matrices.groupBy("row").applyInArrow(cross, "row string, chunk long, enter long, leave long")
+    scores = matrices.groupBy("row").applyInArrow(scan, "row string, chunk long, enter array<double>")
+    entered = parts.join(scores, ["row", "chunk"]).mapInArrow(mapped(ways, ["row", "chunk", "enter", "ways"]), "row string, chunk long, enter array<double>, ways array<int>")
+    paths = entered.groupBy("row").applyInArrow(cross, "row string, chunk long, enter array<double>, leave long")
     traced = parts.join(paths, ["row", "chunk"]).mapInArrow(mapped(trace, ["row", "doc_id", "chunk", "pieces"]), "row string, doc_id long, chunk long, pieces array<int>")
     joined = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("chunk", "pieces"))).alias("parts"))
     return short.unionByName(joined.select("doc_id", F.flatten("parts.pieces").alias("pieces")))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import tempfile
 
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from ludica.llm.pieces import Pieces, decode_pieces, default_model, encode_texts, load_model
 from ludica.llm.warc import LoserTree, archive_pages
@@ -44,13 +46,30 @@ def test_loser_tree_merges_any_number_of_runs():
 
 def test_pieces_decode_to_the_same_text_whatever_the_chunks(spark):
     rng = random.Random(4)
-    texts = [None, "", " ", "a ", "  two  spaces ", "▁ mark▁", "tab\tline\nend", "漢字 é ½ 　", "w" * 700, "".join(rng.choice("abc des nt\n漢é ") for _ in range(3000))]
+    texts = [None, "", " ", "a ", "  two  spaces ", "▁ mark▁", "tab\tline\nend", "漢字 é ½ 　", "w" * 700, "aaaa" * 50, "".join(rng.choice("abc des nt\n漢é ") for _ in range(3000))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, row int")
     model = load_model(default_model())
     whole, cut = ({r.doc_id: r for r in decode_pieces(encode_texts(docs, model, giant=giant, chunk=64), model).collect()} for giant in (10**6, 64))
     assert {i: r.text for i, r in whole.items()} == {i: r.text for i, r in cut.items()} == dict(enumerate(texts))
-    own = Pieces(model)
-    score = {i: s for i, s in own.known.values()}
-    total = lambda pieces: sum(score.get(p, 0) for p in pieces or [])
-    assert {i: total(r.pieces) for i, r in whole.items()} == {i: total(r.pieces) for i, r in cut.items()}
+    assert {i: r.pieces for i, r in whole.items()} == {i: r.pieces for i, r in cut.items()}
     assert encode_texts(docs.where(F.lit(False)), model).count() == 0
+
+
+def test_words_get_the_segmentation_with_the_best_score():
+    own = Pieces(load_model(default_model()))
+    score = {i: s for i, s in own.known.values()}
+
+    def best(text: str) -> float:
+        return max((own.known[text[:n]][1] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in own.known), default=float("-inf")) if text else 0.0
+
+    for word in ("unbelievable", "aaaaaaaa", "retokenized", "x1y2z3", "internationally"):
+        assert sum(score[i] for i in own.word(f" {word}")) == best(f"▁{word}")
+        assert own.word(f" {word}") == own.trace(f"▁{word}", len(word) + 1)
+
+
+def test_texts_need_hardly_more_pieces_than_by_merging(spark):
+    path = default_model()
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")
+    docs = spark.read.parquet(folder).where("text is not null")
+    merged = sum(map(len, SentencePieceProcessor(model_file=path).encode([r.text for r in docs.select("text").collect()])))
+    assert encode_texts(docs, load_model(path)).agg(F.sum(F.size("pieces"))).first()[0] <= 1.02 * merged
