@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.operators import labels, market, ml, similar, warehouse
+from ludica.operators import labels, market, ml, search, similar, warehouse
 from ludica.operators.features import FEATURE_COLUMNS, unit_hash
 from ludica.plans import catalog as cat
 from ludica.plans import jobs, models
 from ludica.plans.store import stored_model, stored_table
+from ludica.sources import details as det
 
 
 def market_trends(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -121,3 +122,16 @@ def similar_games(spark: SparkSession, src_dir: str) -> DataFrame:
     """The ten games most like each game in genres and tags."""
     games = cat.catalog(spark, src_dir).select("rawg_id", similar.label_set("genres_list", "tags_list").alias("labels"))
     return similar.most_similar(stored_table(spark, cat.input_key(src_dir), "games_in_orders", lambda: similar.in_orders(games)))
+
+
+def search_index(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every word of the games' names and descriptions with its games and weights, stored so that ``search.look_up`` reads one word's part."""
+    return stored_search_index(spark, src_dir).drop("shard")
+
+
+def stored_search_index(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The index as written, with the column ``shard`` that ``search.look_up`` needs."""
+    key, games = cat.input_key(src_dir), cat.catalog(spark, src_dir).select("rawg_id", F.col("game_name").alias("name"))
+    texts = games.join(det.descriptions(det.read_detail_fetches(spark, src_dir)), "rawg_id", "left")
+    counts = stored_table(spark, key, "word_counts", lambda: search.word_counts(texts))
+    return stored_table(spark, key, "search_index", lambda: search.in_shards(search.weighted(counts, games.count())), ["shard"])

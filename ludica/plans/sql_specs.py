@@ -24,6 +24,7 @@ JOB_SQL = {
     "stream_new_games": "new_listed_games",
     "stream_detail_upsert": "latest_detail_per_game",
     "stream_fetch_status_windows": "hourly_fetch_status",
+    "stream_overdue_details": "overdue_details",
     "pending_details": "pending_details",
     "duplicate_audit": "feed_key_audit",
     "detail_drift": "detail_drift",

@@ -135,6 +135,17 @@ def flatten_details(fetches: DataFrame) -> DataFrame:
     return first.select("rawg_id", "d.*").select("rawg_id", *_detail_columns())
 
 
+def descriptions(fetches: DataFrame) -> DataFrame:
+    """``rawg_id`` and plain-text ``description`` per payload id, from the fetch that ``flatten_details`` takes.
+
+    The fetches are picked by their ids alone; only the texts of those picked are shuffled.
+    """
+    usable = parse_fetches(fetches).where("ok").select(F.col("p.id").alias("rawg_id"), "fetch_id", "payload")
+    picked = usable.groupBy("rawg_id").agg(F.min("fetch_id").alias("fetch_id"))
+    text = F.from_json("payload", "description_raw string")["description_raw"]
+    return usable.join(picked, ["rawg_id", "fetch_id"]).select("rawg_id", "fetch_id", text.alias("description")).dropDuplicates(["rawg_id", "fetch_id"]).drop("fetch_id")
+
+
 def refreshes(fetches: DataFrame) -> DataFrame:
     """Every usable fetch with its payload id, detail columns and update time; copies are kept."""
     parsed = parse_fetches(fetches).filter(F.col("ok"))
