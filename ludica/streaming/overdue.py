@@ -58,4 +58,4 @@ def stream_overdue_details(spark: SparkSession, pages: str, fetches: str, known_
     events = crawl_events(read_batches(spark, pages, LIST_PAGE_SCHEMA), read_batches(spark, fetches, DETAIL_FETCH_SCHEMA))
     query = events.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(append_overdue(known_ids, work)).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.schema(_ALERTS).parquet(f"{work}/alerts")
+    return spark.read.schema(_ALERTS).parquet(f"{work}/alerts").select("rawg_id", "listed_at", "due_at")
