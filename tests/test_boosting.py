@@ -67,6 +67,24 @@ def test_tasks_share_their_histograms(games):
     assert one.drop(columns="value").equals(two.drop(columns="value")) and np.allclose(one.value, two.value, equal_nan=True)
 
 
+@pytest.mark.parametrize("logistic", [False, True])
+def test_nodes_of_a_level_have_their_own_splits(games, logistic):
+    told = games.selectExpr("*", "int(b * 6 > a) as high")
+    label = "high" if logistic else "y"
+    one, two = (boosting.fit_trees(told, label, FEATURES, 12, "node", 3, 0.2, rows_per_task=n, logistic=logistic).toPandas() for n in (1000, 250))
+    assert one.drop(columns="value").equals(two.drop(columns="value")) and np.allclose(one.value, two.value, equal_nan=True)
+    first = one[one.tree == 0].set_index("node")
+    assert first.depth.max() == 3 and len({(r.feature, r.threshold) for r in first[first.depth == 1].itertuples()}) == 2
+    rows = told.toPandas()
+    for node in first.itertuples():
+        if node.feature is None:
+            continue
+        parts = [first.n_games[node.below], first.n_games[node.above]]
+        assert sum(parts) == node.n_games and min(parts) > 0
+    root = first.loc[0]
+    assert first.n_games[root.below] == (rows[root.feature] <= root.threshold).sum()
+
+
 def test_without_games_zero_is_predicted(games):
     trees = boosting.fit_trees(games.limit(0), "y", FEATURES, 5, "leaf", 6)
     assert trees.where("tree >= 0").count() == 0

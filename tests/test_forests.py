@@ -61,6 +61,12 @@ def test_deep_forests_take_few_jobs(spark, games, name, label):
     _few_jobs_and_good(spark, games, spec, label)
 
 
+@pytest.mark.parametrize("name, label", [("boosted_regression", "y"), ("boosted_classifier", "high")])
+def test_boosting_takes_few_jobs(spark, games, name, label):
+    spec = ml.ModelSpec("boosted", name, {"maxIter": 60, "stepSize": 0.1, "maxDepth": 3})
+    _few_jobs_and_good(spark, games, spec, label)
+
+
 def _few_jobs_and_good(spark, games, spec, label) -> None:
     train, test = games.where("rawg_id % 4 > 0"), games.where("rawg_id % 4 = 0")
     scored = []
