@@ -81,6 +81,16 @@ def _few_jobs_and_good(spark, games, spec, label) -> None:
         assert np.mean([abs(r.prediction - truth[r.rawg_id]) for r in scored]) < 0.3 * np.mean([abs(y - base) for y in truth.values()])
 
 
+def test_deep_settings_are_searched_in_as_many_jobs_as_flat_ones(spark, games):
+    jobs = []
+    for depth in (1, 30):
+        specs = [ml.ModelSpec(str(n), "forest_classifier", {"numTrees": n, "maxDepth": depth}) for n in (40, 60)]
+        rows = []
+        jobs.append(_jobs(spark, lambda: rows.extend(ml.search_settings(specs, games, "high", 3, FEATURES))))
+        assert len(rows) == 6 and all(r[3] > 0.7 for r in rows)
+    assert abs(jobs[1] - jobs[0]) <= 6
+
+
 def test_without_training_games_zero_is_predicted(games):
     spec = ml.ModelSpec("none", "forest_regression", {"numTrees": 3})
     scored = ml.fit_predict(spec, games.limit(0), games.where(F.col("rawg_id") < 5), "y", FEATURES)[0].collect()
