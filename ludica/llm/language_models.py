@@ -208,8 +208,21 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     return texts.mapInArrow(ask, _PACKED).groupBy("bucket").applyInArrow(settle, "part long, ids binary, counts binary").groupBy("part").applyInArrow(total_loss, "doc_id long, n_words long, loss_difference double")
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose ``doc_id`` is in ``ids``, and about one in sixteen of the others, without a shuffle of ``docs``.
+
+    Only one bit for each hashed id, two bytes for each row of ``ids``, travels to the documents.
+    """
+    bits = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(16 * max(ids.count(), 2048)))
+    marks = ids.where("doc_id is not null").select(bits.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_marks"))
+    placed = docs.withColumn("_bit", bits).withColumns({"_bucket": F.bitmap_bucket_number("_bit"), "_at": F.bitmap_bit_position("_bit")})
+    marked = F.expr("shiftright(int(conv(hex(substring(_marks, int(_at div 8) + 1, 1)), 16, 10)), int(_at % 8)) & 1 = 1")
+    return placed.join(F.broadcast(marks), "_bucket").where(marked).select(*docs.columns)
+
+
 def language_model_scores(spark: SparkSession, src_dir: str) -> DataFrame:
     """How much more every document reads like the trusted ones than like the whole corpus."""
     docs, labels = (spark.read.parquet(f"{src_dir}/{name}.parquet") for name in ("documents", "labels"))
-    trusted = docs.select("doc_id", "text").join(labels.where("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    trusted = likely_among(docs.select("doc_id", "text"), good).join(good, "doc_id")  # a semi join would be moved below the choice of likely ones
     return cross_entropy_difference(docs, stored(trusted, "trusted"))
