@@ -41,6 +41,25 @@ def test_a_full_tree_tells_its_rows_apart():
     assert gains.sum() == pytest.approx((times * (label - np.average(label, weights=times)) ** 2).sum())
 
 
+@pytest.mark.parametrize("tried", [2, 6])
+def test_small_and_large_nodes_are_split_alike(tried):
+    """Sums by bin, for large nodes, and sorted rows, for small ones, find the split that a node's histogram has."""
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 9, (3000, 6)).astype(np.uint8)
+    count, label = rng.integers(1, 4, 3000), rng.integers(0, 50, 3000)
+    held, rules = (label / forests.UNIT).astype(np.int64), forests.Rules(30, 3, tried, 42)
+    for nodes in (4, 100):
+        own = rng.integers(0, nodes, 3000)
+        size, total = np.bincount(own, count), np.bincount(own, label * count)
+        allowed = forests.features_tried(0, np.arange(nodes), 6, rules)
+        _, feature, cut = forests._best_splits(codes, own, count, held, size, total, allowed, 3)
+        for node in range(nodes):
+            mine = own == node
+            places = (codes[mine] + np.arange(6) * forests.BINS).ravel()
+            sums = np.stack([np.bincount(places, np.repeat(x[mine], 6), 6 * forests.BINS) for x in (label * count, count)]).reshape(2, 6, -1)
+            assert forests.split_by_histogram(sums, 0, node, rules)[:2] == (feature[node], cut[node])
+
+
 @pytest.mark.parametrize("rules", [forests.Rules(30, 1, 3, 42), forests.Rules(30, 3, 2, 42), forests.Rules(2, 1, 3, 42)])
 def test_trees_are_the_same_however_few_rows_a_task_holds(games, rules):
     """Also where nodes that are too wide for a task can't be split further."""
