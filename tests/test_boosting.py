@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -85,6 +86,23 @@ def test_nodes_of_a_level_have_their_own_splits(games, logistic):
     assert first.n_games[root.below] == (rows[root.feature] <= root.threshold).sum()
 
 
+def test_many_deep_trees_score_games_in_seconds(spark):
+    """600 full trees of depth 6, whose leaves hold their own number, and 40,000 made-up games."""
+    depth, trees = 6, 600
+    nodes = [(t, n, (n + 1).bit_length() - 1, *(("ab"[n % 2], n / 127, 2 * n + 1, 2 * n + 2, None) if n < 63 else (None, None, None, None, float(n))), 1) for t in range(trees) for n in range(127)]
+    stored = spark.createDataFrame(nodes, boosting.NODES).cache()
+    stored.count()
+    rows = spark.range(40_000).selectExpr("id as rawg_id", "id % 101 / 101 as a", "id % 97 / 97 as b")
+    began = time.monotonic()
+    found = {r.rawg_id: r.prediction for r in boosting.predict(stored, rows, ["a", "b"]).collect()}
+    assert time.monotonic() - began < 20 and len(found) == 40_000
+    for i in range(0, 40_000, 997):
+        x, n = (i % 101 / 101, i % 97 / 97), 0
+        for _ in range(depth):
+            n = 2 * n + 1 + (x[n % 2] > n / 127)
+        assert found[i] == trees * n
+
+
 def test_without_games_zero_is_predicted(games):
     trees = boosting.fit_trees(games.limit(0), "y", FEATURES, 5, "leaf", 6)
     assert trees.where("tree >= 0").count() == 0
