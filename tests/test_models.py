@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators import features as fe
 from ludica.operators import ml
+from ludica.plans import models
 
 
 def _catalog(spark, n=200, seed=5):
@@ -102,3 +103,8 @@ def test_settings_are_searched_over_shared_folds(spark):
 def test_log_playtime_is_a_natural_logarithm(spark):
     for r in _catalog(spark).select("rawg_id", "avg_playtime_hours").join(fe.feature_table(_catalog(spark)).select("rawg_id", "log_playtime"), "rawg_id").collect():
         assert r.log_playtime == pytest.approx(math.log(1 + r.avg_playtime_hours))
+
+
+def test_long_boosting_starts_first_and_forests_last():
+    specs = [*ml.REGRESSORS.values(), *ml.CLASSIFIERS.values()]
+    assert [spec.name for spec in sorted(specs, key=models._turn)] == ["gb_depth6", "gb_depth5", "gb", "gb", "logreg", "rf", "rf"]
