@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from ludica.operators import listing
+from ludica.plans import catalog
 
 RAW = "rawg_id long, source string, row_no long, page_no long, position int, fetched_at timestamp, game_name string"
 
@@ -58,3 +60,13 @@ def test_pending_retries_failures(spark):
     listed = spark.createDataFrame([(k,) for k in (1, 2, 3, 4)], "rawg_id long")
     done = spark.createDataFrame([(1,), (3,)], "rawg_id long")
     assert sorted(r[0] for r in listing.pending_details(listed, done).collect()) == [2, 4]
+
+
+def test_both_feeds_are_read_at_the_same_time(monkeypatch):
+    """Each read waits for the other one to start."""
+    both = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(catalog, "listed_games", lambda *_: both.wait() >= 0 and "listed")
+    monkeypatch.setattr(catalog, "details_table", lambda *_: both.wait() >= 0 and "details")
+    monkeypatch.setattr(catalog, "merge_catalog", lambda *feeds: feeds)
+    monkeypatch.setattr(catalog, "add_flags", lambda merged: merged)
+    assert catalog.build_full_catalog(None, "feeds") == ("listed", "details")
