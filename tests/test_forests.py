@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -114,3 +115,17 @@ def test_without_training_games_zero_is_predicted(games):
     spec = ml.ModelSpec("none", "forest_regression", {"numTrees": 3})
     scored = ml.fit_predict(spec, games.limit(0), games.where(F.col("rawg_id") < 5), "y", FEATURES)[0].collect()
     assert sorted(map(tuple, scored)) == [(i, 0.0) for i in range(5)]
+
+
+def test_looking_for_splits_needs_no_more_memory_for_more_features():
+    rng = np.random.default_rng(7)
+    own, count, held = rng.integers(0, 3000, 20_000), np.ones(20_000, np.int64), rng.integers(0, 50, 20_000)
+    size, total = np.bincount(own, count, 3000), np.bincount(own, held, 3000) * forests.UNIT
+    peaks = []
+    for features in (4, 40):
+        codes = rng.integers(0, 60, (len(own), features)).astype(np.uint8)
+        tracemalloc.start()
+        forests._best_splits(codes, own, count, held, size, total, np.ones((3000, features), bool), 1)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
