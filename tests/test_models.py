@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ludica.operators import features as fe
 from ludica.operators import ml
 from ludica.plans import models
+from ludica.plans.store import stored_table
 
 
 def _catalog(spark, n=200, seed=5):
@@ -108,3 +109,12 @@ def test_log_playtime_is_a_natural_logarithm(spark):
 def test_long_boosting_starts_first_and_forests_last():
     specs = [*ml.REGRESSORS.values(), *ml.CLASSIFIERS.values()]
     assert [spec.name for spec in sorted(specs, key=models._turn)] == ["gb_depth6", "gb_depth5", "gb", "gb", "logreg", "rf", "rf"]
+
+
+
+
+def test_a_stored_table_is_looked_into_once(spark):
+    tracker = spark.sparkContext.statusTracker()
+    read = lambda: stored_table(spark, "test-key", "looked_into_once", lambda: spark.range(3)).schema
+    first, before = read(), len(tracker.getJobIdsForGroup())
+    assert read() == first and len(tracker.getJobIdsForGroup()) == before
