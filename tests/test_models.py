@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludica.operators import features as fe
-from ludica.operators import ml
+from ludica.operators import ml, ranks
 from ludica.plans import models
 from ludica.plans.store import stored_table
 
@@ -118,3 +120,14 @@ def test_a_stored_table_is_looked_into_once(spark):
     read = lambda: stored_table(spark, "test-key", "looked_into_once", lambda: spark.range(3)).schema
     first, before = read(), len(tracker.getJobIdsForGroup())
     assert read() == first and len(tracker.getJobIdsForGroup()) == before
+
+
+def test_buckets_are_found_in_few_comparisons(spark):
+    bounds = [float(b) for b in range(0, 510, 2)]
+    values = [-1.0, 0.0, 0.5, 2.0, 507.5, 508.0, 509.0, float("nan"), None]
+    bucket = ranks._bucket_expr(F.col("v"), bounds)
+    found = [r.b for r in spark.createDataFrame([(v,) for v in values], "v double").select("v", bucket.alias("b")).collect()]
+    assert found == [0, 0, 1, 1, 254, 254, 255, 255, 255]
+    text = str(bucket._jc.toString())
+    assert text.count("<=") == text.count("CASE WHEN") == len(bounds)  # each comparison leads to one of two halves
+    assert max(accumulate((word == "CASE") - (word == "END") for word in re.findall(r"\b(?:CASE|END)\b", text))) == 8
