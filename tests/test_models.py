@@ -6,7 +6,9 @@ import datetime as dt
 import math
 import random
 import re
+import threading
 from itertools import accumulate
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,18 @@ def test_long_boosting_starts_first_and_forests_last():
 
 
 
+def test_classification_tables_are_written_at_the_same_time(monkeypatch):
+    """Each table waits for the other ones to start."""
+    together, written = threading.Barrier(3, timeout=20), []
+    for name in ("ensure_models", "_key", "roc_auc"):
+        monkeypatch.setattr(models, name, lambda *_, **__: None)
+    for name in ("classification_predictions", "confusion_matrix", "binary_metrics"):
+        monkeypatch.setattr(models, name, lambda *_: together.wait() >= 0 and MagicMock())
+    monkeypatch.setattr(models, "work_path", lambda *parts: parts[-1])
+    monkeypatch.setattr(models, "write_table", lambda _, path: written.append(path))
+    models.train_high_rating_classifiers(MagicMock(), "feeds")
+    assert sorted(written) == ["classification_metrics", "confusion_matrix"]
+
 
 def test_a_stored_table_is_looked_into_once(spark):
     tracker = spark.sparkContext.statusTracker()
