@@ -115,6 +115,15 @@ def test_long_boosting_starts_first_and_forests_last():
     assert [spec.name for spec in sorted(specs, key=models._turn)] == ["gb_depth6", "gb_depth5", "gb", "gb", "logreg", "rf", "rf"]
 
 
+def test_regressors_do_not_wait_for_the_scaler(monkeypatch):
+    rated, scaled, late = threading.Event(), threading.Event(), []
+    monkeypatch.setattr(models, "feature_table", lambda *_: None)
+    monkeypatch.setattr(models, "standardize", lambda *_: (late.append(not rated.wait(20)), scaled.set()))
+    monkeypatch.setattr(models, "regression_predictions_of", lambda *_: rated.set())
+    monkeypatch.setattr(models, "classification_predictions_of", lambda *_: late.append(not scaled.is_set()))
+    models.ensure_models(None, "feeds")
+    assert late == [False] * 4
+
 
 def test_classification_tables_are_written_at_the_same_time(monkeypatch):
     """Each table waits for the other ones to start."""
